@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01").cast("date")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def calendar_date(ts: Column) -> Column:
@@ -26,7 +28,7 @@ def week_start(day: Column) -> Column:
 
 def hour_index(ts: Column) -> Column:
     """Whole hours since the epoch of a timestamp truncated to the hour."""
-    return F.datediff(F.to_date(ts), _EPOCH).cast("long") * 24 + F.hour(ts)
+    return F.datediff(F.to_date(ts), _epoch()).cast("long") * 24 + F.hour(ts)
 
 
 def hour_boundaries(start: Column, end: Column) -> Column:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipcheck.functions.time import day_boundaries, hour_boundaries
+from shipcheck.functions.time import hour_boundaries
 
 ROUTINE_EVENT = "create_routine"
 VISIT_EVENT = "return_visit"

@@ -1,0 +1,28 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each ``sql/<job>.sql`` file is the final SELECT of one job, written directly
+from the job's definition over the raw tables (registered as views named
+``raw_users``, ``raw_events`` ...).  ``sql/models.sql`` holds the shared
+model CTEs that every file may use.  Tests compare the Spark jobs with these
+queries.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _read(name: str) -> str:
+    return resources.files("shipcheck.plans").joinpath("sql", name).read_text(encoding="utf-8")
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> complete DuckDB query (model CTEs + final SELECT)."""
+    prefix = _read("models.sql").rstrip()
+    out = {}
+    for entry in resources.files("shipcheck.plans").joinpath("sql").iterdir():
+        name = entry.name
+        if not name.endswith(".sql") or name == "models.sql":
+            continue
+        out[name[:-4]] = prefix + "\n" + entry.read_text(encoding="utf-8")
+    return out
