@@ -167,21 +167,24 @@ METRIC_DEFAULTS = ["revisited_d1", "revisited_d3", "revisited_d7", "session_coun
 
 
 def experiment_user_metrics(activation: DataFrame, retention: DataFrame,
-                            sessions_per_user: DataFrame, monetization: DataFrame) -> DataFrame:
+                            sessions_per_user: DataFrame, monetization: DataFrame,
+                            carry: Sequence[str] = ()) -> DataFrame:
     """The central per-user, per-assignment fact table.
 
     Activation rows left-joined on ``user_id`` to retention, session summary and
     monetization; the ten added measures default to 0.  A right-side user
-    present k times multiplies the row k times.
+    present k times multiplies the row k times.  ``carry`` names extra
+    retention columns to keep (the incremental merge keeps the retention row's
+    signup date).
     """
     joined = (activation
-              .join(retention.select("user_id", "revisited_d1", "revisited_d3", "revisited_d7"),
+              .join(retention.select("user_id", "revisited_d1", "revisited_d3", "revisited_d7", *carry),
                     "user_id", "left")
               .join(sessions_per_user, "user_id", "left")
               .join(monetization, "user_id", "left"))
     return joined.select(
         *USER_COLUMNS, *ASSIGNMENT_COLUMNS, "first_routine_created_at", "activated_24h",
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in METRIC_DEFAULTS],
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in METRIC_DEFAULTS], *carry,
     )
 
 
