@@ -1,0 +1,26 @@
+, arms AS (
+    SELECT scenario, experiment_name, variant, COUNT(*) AS users, CAST(SUM(activated_24h) AS BIGINT) AS activated
+    FROM int_user_activation WHERE experiment_name IS NOT NULL GROUP BY scenario, experiment_name, variant
+), pair AS (
+    SELECT a.scenario, a.experiment_name, a.users AS users_a, b.users AS users_b,
+           a.activated AS activated_a, b.activated AS activated_b,
+           a.activated / a.users AS rate_a, b.activated / b.users AS rate_b,
+           (a.activated + b.activated) / (a.users + b.users) AS pooled
+    FROM arms a JOIN arms b ON a.scenario IS NOT DISTINCT FROM b.scenario AND a.experiment_name = b.experiment_name
+    WHERE a.variant = 'A' AND b.variant = 'B'
+), z AS (
+    SELECT *, CASE WHEN pooled > 0 AND pooled < 1
+                   THEN (rate_b - rate_a) / sqrt(pooled * (1 - pooled) * (1.0 / users_a + 1.0 / users_b)) END AS z_stat
+    FROM pair
+)
+SELECT scenario, experiment_name, users_a, users_b, activated_a, activated_b, rate_a, rate_b,
+       rate_b - rate_a AS absolute_lift,
+       CASE WHEN rate_a = 0 THEN NULL ELSE (rate_b - rate_a) / rate_a END AS relative_lift,
+       z_stat,
+       CASE WHEN z_stat IS NULL THEN NULL WHEN z_stat > 8 THEN 0.0 WHEN z_stat < -8 THEN 1.0
+            ELSE 0.5 - exp(-z_stat * z_stat / 2) / sqrt(2 * pi()) * z_stat
+                 * list_reduce(list_concat([1.0::DOUBLE], list_transform(range(120, 0, -1), lambda k: k::DOUBLE)),
+                               lambda acc, k: 1 + acc * z_stat * z_stat / (2 * k + 1)) END AS p_value,
+       rate_b - rate_a - 1.959963984540054 * sqrt(rate_a * (1 - rate_a) / users_a + rate_b * (1 - rate_b) / users_b) AS ci_low,
+       rate_b - rate_a + 1.959963984540054 * sqrt(rate_a * (1 - rate_a) / users_a + rate_b * (1 - rate_b) / users_b) AS ci_high
+FROM z

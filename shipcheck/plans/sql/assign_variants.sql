@@ -1,0 +1,5 @@
+SELECT user_id, 'reminder_copy' AS experiment_name,
+       CASE WHEN ('0x' || substr(md5('7|reminder_copy|' || user_id), 1, 8))::UBIGINT / 4294967296.0 < 0.5
+            THEN 'A' ELSE 'B' END AS variant,
+       MIN(signup_at) AS assigned_at
+FROM raw_users WHERE user_id IS NOT NULL GROUP BY user_id

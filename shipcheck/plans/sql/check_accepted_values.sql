@@ -1,0 +1 @@
+SELECT check_name, status, observed FROM all_checks WHERE check_type = 'accepted_values'

@@ -1,0 +1,4 @@
+SELECT 'freshness_raw_events_event_time' AS check_name, MAX(event_time) AS latest_event_at,
+       CASE WHEN MAX(event_time) >= TIMESTAMP '2026-04-26 00:00:00' THEN 'PASS'
+            WHEN MAX(event_time) >= TIMESTAMP '2026-04-24 00:00:00' THEN 'WARN' ELSE 'FAIL' END AS status
+FROM raw_events

@@ -1,0 +1,10 @@
+, first_signup AS (
+    SELECT user_id, MIN(signup_at) AS first_signup_at FROM raw_users
+    WHERE user_id IS NOT NULL AND signup_at IS NOT NULL GROUP BY user_id
+), counts AS (
+    SELECT 'time_order_raw_events_signup_at' AS check_name, COUNT(*)::DOUBLE AS observed
+    FROM raw_events e JOIN first_signup s ON e.user_id = s.user_id WHERE e.event_time < s.first_signup_at
+    UNION ALL
+    SELECT 'time_order_raw_sessions_session_start', COUNT(*)::DOUBLE FROM raw_sessions WHERE session_end < session_start
+)
+SELECT check_name, CASE WHEN observed > 0 THEN 'FAIL' ELSE 'PASS' END AS status, observed FROM counts

@@ -1,0 +1,6 @@
+SELECT scenario, experiment_name,
+       CASE WHEN lift_raw <= 0 THEN 'none'
+            WHEN p_raw < 0.05 AND guardrail_status = 'PASS' THEN 'strong'
+            WHEN p_raw >= 0.05 AND p_raw <= 0.10 THEN 'weak'
+            ELSE 'inconclusive' END AS strength
+FROM decided

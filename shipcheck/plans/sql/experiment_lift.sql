@@ -1,0 +1,8 @@
+SELECT scenario, experiment_name, act_a AS variant_a_activation, act_b AS variant_b_activation,
+       ROUND(act_b - act_a, 6) AS absolute_lift,
+       CASE WHEN act_a = 0 THEN NULL ELSE ROUND((act_b - act_a) / act_a, 6) END AS relative_lift,
+       ROUND(d7_b - d7_a, 6) AS d7_revisit_delta,
+       ROUND(refund_b - refund_a, 6) AS refund_rate_delta,
+       ROUND(sess_b - sess_a, 6) AS avg_sessions_delta,
+       CASE WHEN sess_a = 0 THEN NULL ELSE ROUND((sess_b - sess_a) / sess_a, 6) END AS avg_sessions_relative_delta
+FROM decided

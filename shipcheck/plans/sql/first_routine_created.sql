@@ -1,0 +1 @@
+SELECT user_id, first_routine_created_at FROM first_routine

@@ -1,0 +1,17 @@
+, cohort AS (
+    SELECT user_id, MIN(signup_week) AS signup_week FROM stg_users
+    WHERE user_id IS NOT NULL AND signup_week IS NOT NULL GROUP BY user_id
+), counts AS (
+    SELECT c.signup_week, COUNT(DISTINCT c.user_id) AS signups,
+           COUNT(DISTINCT CASE WHEN e.event_name = 'onboarding_start' THEN c.user_id END) AS starters,
+           COUNT(DISTINCT CASE WHEN e.event_name = 'onboarding_complete' THEN c.user_id END) AS completers,
+           COUNT(DISTINCT CASE WHEN e.event_name = 'create_routine' THEN e.event_id END) AS created_routines,
+           COUNT(DISTINCT CASE WHEN e.event_name = 'complete_routine' THEN e.event_id END) AS completed_routines
+    FROM cohort c LEFT JOIN stg_events e ON e.user_id = c.user_id
+    GROUP BY c.signup_week
+)
+SELECT signup_week, signups, starters, completers, created_routines, completed_routines,
+       CASE WHEN signups = 0 THEN NULL ELSE starters / signups END AS onboarding_start_rate,
+       CASE WHEN starters = 0 THEN NULL ELSE completers / starters END AS onboarding_completion_rate,
+       CASE WHEN created_routines = 0 THEN NULL ELSE completed_routines / created_routines END AS routine_completion_rate
+FROM counts

@@ -1,0 +1,3 @@
+SELECT scenario, experiment_name, d7_a AS variant_a, d7_b AS variant_b, ROUND(d7_b - d7_a, 6) AS delta,
+       d7_status AS status
+FROM decided

@@ -1,0 +1,3 @@
+SELECT scenario, experiment_name, refund_a AS variant_a, refund_b AS variant_b,
+       ROUND(refund_b - refund_a, 6) AS delta, refund_status AS status
+FROM decided

@@ -1,0 +1,4 @@
+SELECT scenario, experiment_name, sess_a AS variant_a, sess_b AS variant_b, ROUND(sess_b - sess_a, 6) AS delta,
+       session_status AS status,
+       CASE WHEN sess_a = 0 THEN NULL ELSE ROUND((sess_b - sess_a) / sess_a, 6) END AS relative_delta
+FROM decided

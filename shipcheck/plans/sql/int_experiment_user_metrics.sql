@@ -1,0 +1 @@
+SELECT * FROM int_experiment_user_metrics

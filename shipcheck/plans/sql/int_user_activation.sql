@@ -1,0 +1 @@
+SELECT * FROM int_user_activation

@@ -1,0 +1,4 @@
+SELECT scenario, experiment_name,
+       ROUND(p_b - p_a - 1.959963984540054 * sqrt(p_a * (1 - p_a) / users_a + p_b * (1 - p_b) / users_b), 6) AS ci_low,
+       ROUND(p_b - p_a + 1.959963984540054 * sqrt(p_a * (1 - p_a) / users_a + p_b * (1 - p_b) / users_b), 6) AS ci_high
+FROM decided

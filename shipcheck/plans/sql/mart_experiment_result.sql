@@ -1,0 +1 @@
+SELECT * FROM mart_experiment_result

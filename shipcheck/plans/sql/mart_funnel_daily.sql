@@ -1,0 +1,5 @@
+SELECT event_date, event_name AS step, COUNT(DISTINCT user_id) AS users
+FROM stg_events
+WHERE event_name IN ('signup', 'onboarding_start', 'onboarding_complete', 'create_routine', 'complete_routine')
+  AND user_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY event_date, event_name

@@ -1,0 +1,4 @@
+SELECT scenario, experiment_name, variant, signup_date, COUNT(*) AS users,
+       CAST(SUM(activated_24h) AS BIGINT) AS activated_users,
+       SUM(activated_24h) / COUNT(*) AS activation_rate
+FROM int_user_activation GROUP BY scenario, experiment_name, variant, signup_date

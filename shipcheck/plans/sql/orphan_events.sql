@@ -1,0 +1,2 @@
+SELECT * FROM raw_events c
+WHERE c.user_id IS NULL OR NOT EXISTS (SELECT 1 FROM raw_users p WHERE p.user_id = c.user_id)

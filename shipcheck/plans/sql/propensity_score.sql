@@ -1,0 +1,13 @@
+, raw_score AS (
+    SELECT user_id, acquisition_channel, device_type, age_group,
+           0.34::DOUBLE
+           + CASE device_type WHEN 'mobile' THEN 0.03 WHEN 'desktop' THEN 0.01 ELSE 0.0 END::DOUBLE
+           + CASE acquisition_channel WHEN 'organic' THEN 0.04 WHEN 'referral' THEN 0.05
+                                      WHEN 'paid_search' THEN -0.03 ELSE 0.0 END::DOUBLE
+           + CASE age_group WHEN '20s' THEN 0.02 WHEN '40s+' THEN -0.02 ELSE 0.0 END::DOUBLE AS s
+    FROM raw_users
+)
+SELECT user_id, acquisition_channel, device_type, age_group,
+       least(greatest(s, 0.05), 0.85) AS score_control,
+       least(greatest(s + 0.055::DOUBLE, 0.05), 0.85) AS score_treatment
+FROM raw_score

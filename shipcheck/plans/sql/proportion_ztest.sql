@@ -1,0 +1,3 @@
+SELECT scenario, experiment_name, users_a, activated_a, users_b, activated_b,
+       ROUND(z, 6) AS z_stat, ROUND(p_raw, 6) AS p_value
+FROM decided

@@ -1,0 +1,7 @@
+SELECT CASE WHEN SUM(CASE WHEN status = 'FAIL' THEN 1 ELSE 0 END) > 0 THEN 'FAIL'
+            WHEN SUM(CASE WHEN status = 'WARN' THEN 1 ELSE 0 END) > 0 THEN 'WARN' ELSE 'PASS' END AS status,
+       COUNT(*) FILTER (WHERE status = 'PASS') AS pass_count,
+       COUNT(*) FILTER (WHERE status = 'WARN') AS warn_count,
+       COUNT(*) FILTER (WHERE status = 'FAIL') AS fail_count,
+       COUNT(*) AS total_checks
+FROM all_checks

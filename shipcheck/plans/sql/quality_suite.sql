@@ -1,0 +1 @@
+SELECT check_name, check_type, status, observed FROM all_checks

@@ -1,0 +1,2 @@
+SELECT CASE WHEN MIN(scenario) IS NULL OR MIN(scenario) = '' THEN 'unknown' ELSE MIN(scenario) END AS scenario_label
+FROM int_experiment_user_metrics

@@ -1,0 +1,4 @@
+SELECT session_id, user_id, duration_seconds, date_sub('second', session_start, session_end) AS elapsed_seconds
+FROM raw_sessions
+WHERE session_start IS NOT NULL AND session_end IS NOT NULL
+  AND (duration_seconds IS NULL OR duration_seconds <> date_sub('second', session_start, session_end))

@@ -1,0 +1 @@
+SELECT * FROM session_summary

@@ -1,0 +1,5 @@
+SELECT scenario, experiment_name, ROUND(lift_raw, 6) AS absolute_lift, ROUND(p_raw, 6) AS p_value,
+       guardrail_status,
+       CASE WHEN lift_raw > 0 AND p_raw < 0.05 AND guardrail_status = 'PASS' THEN 'Ship'
+            WHEN lift_raw > 0 THEN 'Retest' ELSE 'Hold' END AS suggested_decision
+FROM decided

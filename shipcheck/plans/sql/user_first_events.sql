@@ -1,0 +1,9 @@
+SELECT user_id,
+       MIN(event_time) AS first_event_at,
+       arg_min_null(event_name, (event_time, event_name IS NULL, event_name)) FILTER (WHERE event_time IS NOT NULL) AS first_event_name,
+       MIN(CASE WHEN event_name = 'signup' THEN event_time END) AS first_signup_at,
+       MIN(CASE WHEN event_name = 'onboarding_start' THEN event_time END) AS first_onboarding_start_at,
+       MIN(CASE WHEN event_name = 'onboarding_complete' THEN event_time END) AS first_onboarding_complete_at,
+       MIN(CASE WHEN event_name = 'create_routine' THEN event_time END) AS first_create_routine_at,
+       MIN(CASE WHEN event_name = 'complete_routine' THEN event_time END) AS first_complete_routine_at
+FROM raw_events WHERE user_id IS NOT NULL GROUP BY user_id

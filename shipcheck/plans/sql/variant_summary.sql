@@ -1,0 +1 @@
+SELECT * FROM variant_summary

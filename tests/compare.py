@@ -1,0 +1,68 @@
+"""Helpers that compare Spark results with DuckDB reference queries."""
+
+from __future__ import annotations
+
+import datetime
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+from shipcheck.sources.schemas import RAW_TABLES
+
+
+def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in RAW_TABLES:
+        path = os.path.join(source_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(value):
+    """Plain Python values; dates and times become pandas Timestamps."""
+    if value is None or value is pd.NaT or value is pd.NA:
+        return None
+    if isinstance(value, float):
+        return None if math.isnan(value) else value
+    if isinstance(value, (datetime.date, pd.Timestamp)):
+        return pd.Timestamp(value)
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def _key(row):
+    return tuple((v is None, "" if v is None else (round(v, 5) if isinstance(v, float) else str(v))) for v in row)
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def rows_of_duckdb(con, sql: str, columns: list[str]) -> list[tuple]:
+    frame = con.execute(sql).fetchdf()
+    frame = frame[columns]
+    out = []
+    for rec in frame.itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return out
+
+
+def _same(a, b, tol: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
+    return a == b
+
+
+def assert_same_rows(spark_rows: list[tuple], ref_rows: list[tuple], tol: float = 1e-9) -> None:
+    assert len(spark_rows) == len(ref_rows), f"row count {len(spark_rows)} != {len(ref_rows)}"
+    left = sorted(spark_rows, key=_key)
+    right = sorted(ref_rows, key=_key)
+    for i, (a, b) in enumerate(zip(left, right)):
+        assert len(a) == len(b)
+        for j, (x, y) in enumerate(zip(a, b)):
+            assert _same(x, y, tol), f"row {i} col {j}: {x!r} != {y!r}\n spark={a}\n ref={b}"

@@ -1,0 +1,36 @@
+"""Every job that has reference SQL returns the same rows as it, on the clean
+sf0.01 tables and on the small copy full of NULLs, repeats and bad values."""
+
+from __future__ import annotations
+
+import pytest
+
+from shipcheck.plans import analysis, audits, decisions, storage
+from shipcheck.plans.reference_sql import reference_sql
+from tests.compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
+
+JOB_MODULES = (analysis, audits, decisions, storage)
+REFERENCE = reference_sql()
+# Rounded outputs may differ by one unit in the last place on exact ties.
+ROUNDED_TOLERANCE = 1.5e-6
+ROUNDED = {"experiment_lift", "proportion_ztest", "lift_confidence_interval", "guardrail_d7_revisit",
+           "guardrail_refund_rate", "guardrail_session_activity", "suggested_decision", "variant_summary",
+           "check_experiment_balance", "check_metric_range", "quality_suite"}
+
+
+def _job(name):
+    for module in JOB_MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    source = f"{data_root}/{folder}"
+    result = _job(name)(spark, source)
+    con = duckdb_over(source)
+    expected = rows_of_duckdb(con, REFERENCE[name], result.columns)
+    tol = ROUNDED_TOLERANCE if name in ROUNDED else 1e-9
+    assert_same_rows(rows_of_spark(result), expected, tol)
