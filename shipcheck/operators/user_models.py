@@ -59,14 +59,35 @@ def event_day_facts(events: DataFrame, routine_event: str = ROUTINE_EVENT,
                  F.max(flag((name == visit_event) & F.col("event_time").isNotNull())).alias("has_visit")))
 
 
-def first_routine_from_days(day_facts: DataFrame) -> DataFrame:
-    return (day_facts.where(F.col("has_routine") == 1)
-            .groupBy("user_id")
-            .agg(F.min("first_routine_at").alias("first_routine_created_at")))
+def signup_keys(users: DataFrame) -> DataFrame:
+    """Distinct (user, signup date) pairs of the profile rows; a NULL date is kept."""
+    return users.where(F.col("user_id").isNotNull()).select("user_id", "signup_date").distinct()
+
+
+def user_event_facts(users: DataFrame, events: DataFrame, routine_event: str = ROUTINE_EVENT,
+                     visit_event: str = VISIT_EVENT, windows: Sequence[int] = RETENTION_WINDOWS) -> DataFrame:
+    """Per (user, signup date): first routine time and the revisit flags.
+
+    One aggregate of the events (per user and day) feeds both activation and
+    retention, so the event log is scanned and shuffled once.  The day-level
+    rows are then joined to the few signup dates of each user; a hot user has
+    at most one row per calendar day at this point.
+    """
+    days = event_day_facts(events, routine_event, visit_event)
+    distance = F.datediff(F.col("event_date"), F.col("signup_date"))
+    visited = F.col("has_visit") == 1
+    aggs = [F.min(F.when(F.col("has_routine") == 1, F.col("first_routine_at"))).alias("first_routine_created_at")]
+    for n in windows:
+        in_window = (distance == 1) if n == 1 else distance.between(1, n)
+        aggs.append(F.max(flag(visited & in_window)).alias(f"revisited_d{n}"))
+    return signup_keys(users).join(days, "user_id").groupBy("user_id", "signup_date").agg(*aggs)
 
 
-def visit_days_from_days(day_facts: DataFrame) -> DataFrame:
-    return day_facts.where(F.col("has_visit") == 1).select("user_id", "event_date")
+def _join_facts(rows: DataFrame, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Left join on equal user_id (NULL matches nothing) and NULL-safe signup date."""
+    f = facts.select(F.col("user_id").alias("_f_user"), F.col("signup_date").alias("_f_date"), *columns)
+    cond = (F.col("user_id") == F.col("_f_user")) & F.col("signup_date").eqNullSafe(F.col("_f_date"))
+    return rows.join(f, cond, "left").drop("_f_user", "_f_date")
 
 
 def visit_days(events: DataFrame, visit_event: str = VISIT_EVENT) -> DataFrame:
@@ -85,45 +106,46 @@ def attach_assignment(users: DataFrame, assignments: DataFrame) -> DataFrame:
     return users.join(assignments.select("user_id", *ASSIGNMENT_COLUMNS), "user_id", "left")
 
 
-def user_activation(users: DataFrame, assignments: DataFrame, first_routine: DataFrame,
+def user_activation(users: DataFrame, assignments: DataFrame, facts: DataFrame,
                     hours: int = ACTIVATION_HOURS) -> DataFrame:
     """Per user row and assignment: 1 when the first routine is within ``hours``
     hour boundaries of signup (no lower bound: a routine before signup counts).
+
+    ``facts`` holds ``first_routine_created_at`` per user (from ``first_event``)
+    or per user and signup date (from ``user_event_facts``).
     """
     base = attach_assignment(users.select(*USER_COLUMNS), assignments)
-    joined = base.join(first_routine.select("user_id", "first_routine_created_at"), "user_id", "left")
+    if "signup_date" in facts.columns:
+        joined = _join_facts(base, facts, ["first_routine_created_at"])
+    else:
+        joined = base.join(facts.select("user_id", "first_routine_created_at"), "user_id", "left")
     first = F.col("first_routine_created_at")
     activated = flag(first.isNotNull() & (hour_boundaries(F.col("signup_at"), first) <= hours))
     return joined.select(*USER_COLUMNS, *ASSIGNMENT_COLUMNS, first, activated.alias("activated_24h"))
 
 
-def retention_flags(users: DataFrame, visits: DataFrame,
-                    windows: Sequence[int] = RETENTION_WINDOWS) -> DataFrame:
-    """Per distinct (user, signup date): whether a visit fell on day 1, days 1-3, 1-7...
+def user_retention(users: DataFrame, facts: DataFrame,
+                   windows: Sequence[int] = RETENTION_WINDOWS) -> DataFrame:
+    """One row per user row (repeats kept) with cumulative revisit flags.
 
-    ``visits`` holds distinct (user_id, event_date) pairs, so a hot user has at
-    most one row per calendar day here.
+    The day distance is the event date minus the row's own signup date; day 0
+    never counts; users too new for a full window keep 0.  ``facts`` comes from
+    ``user_event_facts`` (or ``retention_flags`` over distinct visit days).
     """
-    signups = (users.where(F.col("user_id").isNotNull() & F.col("signup_date").isNotNull())
-               .select("user_id", "signup_date").distinct())
+    names = [f"revisited_d{n}" for n in windows]
+    joined = _join_facts(users.select(*USER_COLUMNS), facts, names)
+    return joined.select(*USER_COLUMNS, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in names])
+
+
+def retention_flags(users: DataFrame, visits: DataFrame,
+                    windows: Sequence[int] = RETENTION_WINDOWS) -> DataFrame:
+    """Per (user, signup date) revisit flags from distinct (user, visit date) pairs."""
     distance = F.datediff(F.col("event_date"), F.col("signup_date"))
     aggs = []
     for n in windows:
         in_window = (distance == 1) if n == 1 else distance.between(1, n)
         aggs.append(F.max(flag(in_window)).alias(f"revisited_d{n}"))
-    return signups.join(visits, "user_id").groupBy("user_id", "signup_date").agg(*aggs)
-
-
-def user_retention(users: DataFrame, visits: DataFrame,
-                   windows: Sequence[int] = RETENTION_WINDOWS) -> DataFrame:
-    """One row per user row (repeats kept) with cumulative revisit flags.
-
-    Day 0 never counts; users too new for a full window keep 0.
-    """
-    flags = retention_flags(users, visits, windows)
-    names = [f"revisited_d{n}" for n in windows]
-    joined = users.select(*USER_COLUMNS).join(flags, ["user_id", "signup_date"], "left")
-    return joined.select(*USER_COLUMNS, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in names])
+    return signup_keys(users).join(visits, "user_id").groupBy("user_id", "signup_date").agg(*aggs)
 
 
 def user_monetization(payments: DataFrame) -> DataFrame:

@@ -19,19 +19,15 @@ from shipcheck.plans.storage import build_and_store_models
 from shipcheck.session import scratch_path
 from shipcheck.sources import files
 
-STORED_FOR_DECISIONS = ("int_user_activation", "int_user_retention", "int_experiment_user_metrics")
+STORED_FOR_DECISIONS = ("user_event_facts", "int_user_activation", "int_user_retention",
+                        "int_experiment_user_metrics")
 
 
 def stored_graph(spark: SparkSession, source_dir: str, folder: str | None = None,
                  names=STORED_FOR_DECISIONS) -> ModelGraph:
-    """The model graph with the named models stored and read back."""
+    """The model graph with the named models stored and read back, in order."""
     target = folder or scratch_path(spark, "facts")
-    graph = ModelGraph.from_source(spark, source_dir)
-    stored = {}
-    for name in names:
-        files.store_table(getattr(graph, name), f"{target}/{name}")
-        stored[name] = files.read_stored(spark, f"{target}/{name}")
-    return ModelGraph(graph.raw, stored)
+    return ModelGraph.from_source(spark, source_dir).with_stored(spark, target, names)
 
 
 def _null_safe_left(left: DataFrame, right: DataFrame, right_cols) -> DataFrame:

@@ -69,29 +69,37 @@ class ModelGraph:
     def stg_payments(self) -> DataFrame:
         return self._model("stg_payments", lambda: staging.stg_payments(self.raw["raw_payments"]))
 
-    # shared event facts: one scan and one shuffle feed activation and retention
-    @cached_property
-    def event_days(self) -> DataFrame:
-        return user_models.event_day_facts(self.stg_events)
-
-    @cached_property
-    def first_routine(self) -> DataFrame:
-        return user_models.first_routine_from_days(self.event_days)
-
-    @cached_property
-    def visit_days(self) -> DataFrame:
-        return user_models.visit_days_from_days(self.event_days)
+    # Per-user event facts feed both activation and retention.  Left lazy, the
+    # optimizer prunes them differently for each consumer and scans the events
+    # once per consumer; jobs that build both store them first (see
+    # ``with_stored``) so the event log is scanned once.
+    @cached_property
+    def user_event_facts(self) -> DataFrame:
+        return self._model("user_event_facts",
+                           lambda: user_models.user_event_facts(self.stg_users, self.stg_events))
+
+    def with_stored(self, spark: SparkSession, folder: str, names) -> ModelGraph:
+        """A graph in which the named models are stored below ``folder`` and read back."""
+        from shipcheck.sources import files
+
+        stored = dict(self.overrides)
+        graph: ModelGraph = self
+        for name in names:
+            files.store_table(getattr(graph, name), f"{folder}/{name}")
+            stored[name] = files.read_stored(spark, f"{folder}/{name}")
+            graph = ModelGraph(self.raw, stored)
+        return graph
 
     # intermediate
     @cached_property
     def int_user_activation(self) -> DataFrame:
         return self._model("int_user_activation", lambda: user_models.user_activation(
-            self.stg_users, self.stg_experiments, self.first_routine))
+            self.stg_users, self.stg_experiments, self.user_event_facts))
 
     @cached_property
     def int_user_retention(self) -> DataFrame:
         return self._model("int_user_retention", lambda: user_models.user_retention(
-            self.stg_users, self.visit_days))
+            self.stg_users, self.user_event_facts))
 
     @cached_property
     def int_user_monetization(self) -> DataFrame:

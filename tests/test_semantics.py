@@ -31,8 +31,11 @@ def activation_of(spark, signup, routines):
     events = staging.stg_events(events_df(spark, [
         (f"e{i}", "u1", "s1", "create_routine", t, i) for i, t in enumerate(routines)]))
     assignments = staging.stg_experiments(exps_df(spark, [("u1", "x", "A", signup, "obs")]))
-    act = user_models.user_activation(users, assignments, user_models.first_event(events))
-    return act.select("activated_24h").first()[0]
+    per_user = user_models.user_activation(users, assignments, user_models.first_event(events))
+    shared = user_models.user_activation(users, assignments, user_models.user_event_facts(users, events))
+    flags = {per_user.first().activated_24h, shared.first().activated_24h}
+    assert len(flags) == 1
+    return flags.pop()
 
 
 def test_activation_counts_hour_boundaries(spark):
@@ -55,7 +58,7 @@ def retention_of(spark, signup, visits):
     users = staging.stg_users(users_df(spark, [("u1", signup, "organic", "mobile", "20s")]))
     events = staging.stg_events(events_df(spark, [
         (f"e{i}", "u1", "s1", "return_visit", t, 1) for i, t in enumerate(visits)]))
-    ret = user_models.user_retention(users, user_models.visit_days(events))
+    ret = user_models.user_retention(users, user_models.retention_flags(users, user_models.visit_days(events)))
     row = ret.first()
     return row.revisited_d1, row.revisited_d3, row.revisited_d7
 
