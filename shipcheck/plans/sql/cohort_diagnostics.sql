@@ -1,0 +1,16 @@
+, cohort_arms AS (
+    SELECT scenario, experiment_name, signup_week, variant, COUNT(*) AS users,
+           ROUND(AVG(activated_24h), 6) AS act_rate, ROUND(AVG(revisited_d7), 6) AS d7_rate
+    FROM int_experiment_user_metrics WHERE experiment_name IS NOT NULL AND variant IN ('A', 'B')
+    GROUP BY scenario, experiment_name, signup_week, variant
+)
+SELECT a.scenario, a.experiment_name, a.signup_week, a.users AS users_a, b.users AS users_b,
+       a.act_rate AS activation_rate_a, b.act_rate AS activation_rate_b,
+       a.d7_rate AS d7_revisit_rate_a, b.d7_rate AS d7_revisit_rate_b,
+       ROUND(b.act_rate - a.act_rate, 6) AS absolute_lift,
+       CASE WHEN a.act_rate = 0 THEN NULL ELSE ROUND((b.act_rate - a.act_rate) / a.act_rate, 6) END AS relative_lift,
+       ROUND(b.d7_rate - a.d7_rate, 6) AS d7_revisit_delta
+FROM cohort_arms a JOIN cohort_arms b
+  ON a.scenario IS NOT DISTINCT FROM b.scenario AND a.experiment_name = b.experiment_name
+ AND a.signup_week IS NOT DISTINCT FROM b.signup_week
+WHERE a.variant = 'A' AND b.variant = 'B'

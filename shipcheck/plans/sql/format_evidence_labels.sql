@@ -1,0 +1,8 @@
+SELECT scenario, experiment_name,
+       format('{:,}', users_a) AS users_a_label,
+       format('{:,}', users_b) AS users_b_label,
+       printf('%.2f%%', ROUND(act_a * 100, 2) + 0.0) AS activation_a_label,
+       printf('%.2f%%', ROUND(act_b * 100, 2) + 0.0) AS activation_b_label,
+       printf('%.2f%%', ROUND(ROUND(lift_raw, 6) * 100, 2) + 0.0) AS lift_label,
+       CASE WHEN p_raw IS NULL THEN 'n/a' ELSE printf('%.2f', ROUND(ROUND(p_raw, 6), 2) + 0.0) END AS p_value_label
+FROM decided

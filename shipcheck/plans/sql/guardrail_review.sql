@@ -1,0 +1,16 @@
+SELECT scenario, experiment_name, 'd7_revisit' AS guardrail, 'd7_revisit_rate' AS metric,
+       d7_a AS variant_a, d7_b AS variant_b, ROUND(d7_b - d7_a, 6) AS delta, NULL::DOUBLE AS relative_delta,
+       d7_status AS status,
+       'WARN when treatment D7 revisit rate is more than 1 percentage point below control' AS threshold,
+       guardrail_status
+FROM decided
+UNION ALL
+SELECT scenario, experiment_name, 'refund_rate', 'refund_rate', refund_a, refund_b, ROUND(refund_b - refund_a, 6),
+       NULL::DOUBLE, refund_status,
+       'WARN when treatment refund rate is more than 1 percentage point above control', guardrail_status
+FROM decided
+UNION ALL
+SELECT scenario, experiment_name, 'session_activity', 'avg_sessions', sess_a, sess_b, ROUND(sess_b - sess_a, 6),
+       CASE WHEN sess_a = 0 THEN NULL ELSE ROUND((sess_b - sess_a) / sess_a, 6) END, session_status,
+       'WARN when treatment average sessions per user fall more than 5% below control', guardrail_status
+FROM decided

@@ -1,0 +1,9 @@
+, ranked AS (
+    SELECT *, CASE WHEN experiment_name = 'onboarding_v2' THEN row_number() OVER (
+                  PARTITION BY experiment_name = 'onboarding_v2'
+                  ORDER BY assigned_at ASC NULLS LAST, user_id ASC NULLS LAST, variant ASC NULLS LAST,
+                           scenario ASC NULLS LAST) END AS rn
+    FROM raw_experiments
+)
+SELECT user_id, experiment_name, CASE WHEN rn <= 25 THEN 'C' ELSE variant END AS variant, assigned_at, scenario
+FROM ranked

@@ -1,0 +1,33 @@
+, ext AS (
+    SELECT 'null_raw_users_user_id' AS check_name, COUNT(*) FILTER (WHERE user_id IS NULL)::DOUBLE AS observed FROM raw_users
+    UNION ALL SELECT 'null_raw_users_signup_at', COUNT(*) FILTER (WHERE signup_at IS NULL) FROM raw_users
+    UNION ALL SELECT 'null_raw_events_event_id', COUNT(*) FILTER (WHERE event_id IS NULL) FROM raw_events
+    UNION ALL SELECT 'null_raw_events_user_id', COUNT(*) FILTER (WHERE user_id IS NULL) FROM raw_events
+    UNION ALL SELECT 'null_raw_events_event_name', COUNT(*) FILTER (WHERE event_name IS NULL) FROM raw_events
+    UNION ALL SELECT 'null_raw_events_event_time', COUNT(*) FILTER (WHERE event_time IS NULL) FROM raw_events
+    UNION ALL SELECT 'null_raw_sessions_session_id', COUNT(*) FILTER (WHERE session_id IS NULL) FROM raw_sessions
+    UNION ALL SELECT 'null_raw_sessions_user_id', COUNT(*) FILTER (WHERE user_id IS NULL) FROM raw_sessions
+    UNION ALL SELECT 'null_raw_sessions_session_start', COUNT(*) FILTER (WHERE session_start IS NULL) FROM raw_sessions
+    UNION ALL SELECT 'null_raw_experiments_user_id', COUNT(*) FILTER (WHERE user_id IS NULL) FROM raw_experiments
+    UNION ALL SELECT 'null_raw_experiments_experiment_name', COUNT(*) FILTER (WHERE experiment_name IS NULL) FROM raw_experiments
+    UNION ALL SELECT 'null_raw_experiments_variant', COUNT(*) FILTER (WHERE variant IS NULL) FROM raw_experiments
+    UNION ALL SELECT 'null_raw_payments_user_id', COUNT(*) FILTER (WHERE user_id IS NULL) FROM raw_payments
+    UNION ALL SELECT 'null_raw_payments_payment_status', COUNT(*) FILTER (WHERE payment_status IS NULL) FROM raw_payments
+    UNION ALL SELECT 'null_raw_payments_payment_time', COUNT(*) FILTER (WHERE payment_time IS NULL) FROM raw_payments
+    UNION ALL SELECT 'accepted_values_raw_events_event_name', COUNT(*) FILTER (WHERE event_name IS NOT NULL AND event_name NOT IN
+        ('signup', 'onboarding_start', 'onboarding_complete', 'create_routine', 'complete_routine', 'return_visit',
+         'trial_start', 'paid_conversion', 'refund')) FROM raw_events
+    UNION ALL SELECT 'metric_range_activation_rate', COUNT(*) FILTER (WHERE activation_rate < 0 OR activation_rate > 1) FROM mart_experiment_result
+    UNION ALL SELECT 'metric_range_d7_revisit_rate', COUNT(*) FILTER (WHERE d7_revisit_rate < 0 OR d7_revisit_rate > 1) FROM mart_experiment_result
+    UNION ALL SELECT 'metric_range_refund_rate', COUNT(*) FILTER (WHERE refund_rate < 0 OR refund_rate > 1) FROM mart_experiment_result
+    UNION ALL SELECT 'metric_range_paid_conversion_rate', COUNT(*) FILTER (WHERE paid_conversion_rate < 0 OR paid_conversion_rate > 1) FROM mart_experiment_result
+    UNION ALL SELECT 'unique_raw_experiments_user_experiment', COUNT(*) FROM (
+        SELECT user_id, experiment_name FROM raw_experiments GROUP BY ALL HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'unique_mart_experiment_result_grain', COUNT(*) FROM (
+        SELECT scenario, experiment_name, variant FROM mart_experiment_result GROUP BY ALL HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'relation_raw_events_raw_sessions_session_id', COUNT(*) FROM raw_events e
+        WHERE e.session_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_sessions s WHERE s.session_id = e.session_id)
+    UNION ALL SELECT 'relation_raw_sessions_raw_users_user_id', COUNT(*) FROM raw_sessions c
+        WHERE c.user_id IS NULL OR NOT EXISTS (SELECT 1 FROM raw_users p WHERE p.user_id = c.user_id)
+)
+SELECT check_name, CASE WHEN observed > 0 THEN 'FAIL' ELSE 'PASS' END AS status, observed FROM ext

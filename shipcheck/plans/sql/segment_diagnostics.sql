@@ -1,0 +1,24 @@
+, segment_long AS (
+    SELECT scenario, experiment_name, variant, 'acquisition_channel' AS dimension, acquisition_channel AS segment,
+           activated_24h, revisited_d7 FROM int_experiment_user_metrics
+    UNION ALL SELECT scenario, experiment_name, variant, 'device_type', device_type, activated_24h, revisited_d7
+    FROM int_experiment_user_metrics
+    UNION ALL SELECT scenario, experiment_name, variant, 'age_group', age_group, activated_24h, revisited_d7
+    FROM int_experiment_user_metrics
+), segment_arms AS (
+    SELECT scenario, experiment_name, dimension, segment, variant, COUNT(*) AS users,
+           CAST(SUM(activated_24h) AS BIGINT) AS activated,
+           ROUND(AVG(activated_24h), 6) AS act_rate, ROUND(AVG(revisited_d7), 6) AS d7_rate
+    FROM segment_long WHERE experiment_name IS NOT NULL AND variant IN ('A', 'B')
+    GROUP BY scenario, experiment_name, dimension, segment, variant
+)
+SELECT a.scenario, a.experiment_name, a.dimension, a.segment,
+       a.users AS users_a, a.activated AS activated_a, a.act_rate AS activation_rate_a, a.d7_rate AS d7_revisit_rate_a,
+       b.users AS users_b, b.activated AS activated_b, b.act_rate AS activation_rate_b, b.d7_rate AS d7_revisit_rate_b,
+       ROUND(b.act_rate - a.act_rate, 6) AS absolute_lift,
+       CASE WHEN a.act_rate = 0 THEN NULL ELSE ROUND((b.act_rate - a.act_rate) / a.act_rate, 6) END AS relative_lift,
+       ROUND(b.d7_rate - a.d7_rate, 6) AS d7_revisit_delta
+FROM segment_arms a JOIN segment_arms b
+  ON a.scenario IS NOT DISTINCT FROM b.scenario AND a.experiment_name = b.experiment_name
+ AND a.dimension = b.dimension AND a.segment IS NOT DISTINCT FROM b.segment
+WHERE a.variant = 'A' AND b.variant = 'B'

@@ -1,0 +1,35 @@
+, segment_long AS (
+    SELECT scenario, experiment_name, variant, 'acquisition_channel' AS dimension, acquisition_channel AS segment,
+           activated_24h FROM int_experiment_user_metrics
+    UNION ALL SELECT scenario, experiment_name, variant, 'device_type', device_type, activated_24h
+    FROM int_experiment_user_metrics
+    UNION ALL SELECT scenario, experiment_name, variant, 'age_group', age_group, activated_24h
+    FROM int_experiment_user_metrics
+), segment_arms AS (
+    SELECT scenario, experiment_name, dimension, segment, variant, COUNT(*) AS users,
+           SUM(activated_24h) AS activated, ROUND(AVG(activated_24h), 6) AS act_rate
+    FROM segment_long WHERE experiment_name IS NOT NULL AND variant IN ('A', 'B')
+    GROUP BY scenario, experiment_name, dimension, segment, variant
+), seg AS (
+    SELECT a.scenario, a.experiment_name, a.dimension, a.segment,
+           ROUND(b.act_rate - a.act_rate, 6) AS lift,
+           a.activated / a.users AS p_a, b.activated / b.users AS p_b,
+           (a.activated + b.activated) / (a.users + b.users) AS pooled, a.users AS n_a, b.users AS n_b
+    FROM segment_arms a JOIN segment_arms b
+      ON a.scenario IS NOT DISTINCT FROM b.scenario AND a.experiment_name = b.experiment_name
+     AND a.dimension = b.dimension AND a.segment IS NOT DISTINCT FROM b.segment
+    WHERE a.variant = 'A' AND b.variant = 'B'
+), segz AS (
+    SELECT *, CASE WHEN pooled > 0 AND pooled < 1
+                   THEN (p_b - p_a) / sqrt(pooled * (1 - pooled) * (1.0 / n_a + 1.0 / n_b)) END AS z
+    FROM seg
+), segp AS (
+    SELECT *, CASE WHEN z IS NULL THEN NULL WHEN z > 8 THEN 0.0 WHEN z < -8 THEN 1.0
+                   ELSE 0.5 - exp(-z * z / 2) / sqrt(2 * pi()) * z
+                        * list_reduce(list_concat([1.0::DOUBLE], list_transform(range(120, 0, -1), lambda k: k::DOUBLE)),
+                                      lambda acc, k: 1 + acc * z * z / (2 * k + 1)) END AS p
+    FROM segz
+)
+SELECT scenario, experiment_name, dimension, segment, ROUND(z, 6) AS segment_z, ROUND(p, 6) AS segment_p,
+       CASE WHEN lift <= 0 THEN 'follow_up' WHEN p < 0.05 THEN 'include' ELSE 'caution' END AS advice
+FROM segp

@@ -1,0 +1,5 @@
+SELECT user_id,
+       'session_' || substr(sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode(user_id || '|signup')), 1, 12)
+                  || '5' || substr(sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode(user_id || '|signup')), 14, 3)
+           AS signup_session_id
+FROM raw_users WHERE user_id IS NOT NULL

@@ -1,0 +1,6 @@
+SELECT 'raw_users' AS table_name, TRUE AS present, COUNT(*) AS row_count FROM raw_users
+UNION ALL SELECT 'raw_events', TRUE, COUNT(*) FROM raw_events
+UNION ALL SELECT 'raw_sessions', TRUE, COUNT(*) FROM raw_sessions
+UNION ALL SELECT 'raw_experiments', TRUE, COUNT(*) FROM raw_experiments
+UNION ALL SELECT 'raw_payments', TRUE, COUNT(*) FROM raw_payments
+UNION ALL SELECT 'raw_feature_flags', FALSE, NULL::BIGINT
