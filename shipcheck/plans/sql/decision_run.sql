@@ -1,0 +1,22 @@
+, experiment_list AS (
+    SELECT DISTINCT scenario, experiment_name FROM int_experiment_user_metrics WHERE experiment_name IS NOT NULL
+), overall AS (
+    SELECT CASE WHEN SUM(CASE WHEN status = 'FAIL' THEN 1 ELSE 0 END) > 0 THEN 'FAIL'
+                WHEN SUM(CASE WHEN status = 'WARN' THEN 1 ELSE 0 END) > 0 THEN 'WARN' ELSE 'PASS' END AS quality_status,
+           COUNT(*) FILTER (WHERE status = 'PASS') AS pass_count,
+           COUNT(*) FILTER (WHERE status = 'WARN') AS warn_count,
+           COUNT(*) FILTER (WHERE status = 'FAIL') AS fail_count,
+           COUNT(*) AS total_checks
+    FROM all_checks
+), gated AS (
+    SELECT x.scenario, x.experiment_name, o.*, d.*,
+           CASE WHEN d.experiment_name IS NULL THEN NULL
+                WHEN d.lift_raw > 0 AND d.p_raw < 0.05 AND d.guardrail_status = 'PASS' THEN 'Ship'
+                WHEN d.lift_raw > 0 THEN 'Retest' ELSE 'Hold' END AS suggested,
+           CASE WHEN o.quality_status = 'FAIL' OR d.experiment_name IS NULL THEN 'Investigate'
+                WHEN d.lift_raw > 0 AND COALESCE(d.p_raw, 1.0) < 0.05 AND d.guardrail_status = 'PASS' THEN 'Ship'
+                WHEN d.lift_raw > 0 THEN 'Retest' ELSE 'Hold' END AS final
+    FROM experiment_list x CROSS JOIN overall o
+    LEFT JOIN decided d ON x.scenario IS NOT DISTINCT FROM d.scenario AND x.experiment_name = d.experiment_name
+)
+SELECT scenario, experiment_name, quality_status, suggested AS suggested_decision, final AS decision FROM gated

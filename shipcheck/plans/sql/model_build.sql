@@ -1,0 +1,22 @@
+SELECT 'raw_users' AS table_name, COUNT(*) AS row_count FROM raw_users
+UNION ALL SELECT 'raw_events', COUNT(*) FROM raw_events
+UNION ALL SELECT 'raw_sessions', COUNT(*) FROM raw_sessions
+UNION ALL SELECT 'raw_experiments', COUNT(*) FROM raw_experiments
+UNION ALL SELECT 'raw_payments', COUNT(*) FROM raw_payments
+UNION ALL SELECT 'stg_users', COUNT(*) FROM stg_users
+UNION ALL SELECT 'stg_events', COUNT(*) FROM stg_events
+UNION ALL SELECT 'stg_sessions', COUNT(*) FROM stg_sessions
+UNION ALL SELECT 'stg_experiments', COUNT(*) FROM stg_experiments
+UNION ALL SELECT 'stg_payments', COUNT(*) FROM stg_payments
+UNION ALL SELECT 'int_user_activation', COUNT(*) FROM int_user_activation
+UNION ALL SELECT 'int_user_retention', COUNT(*) FROM int_user_retention
+UNION ALL SELECT 'int_user_monetization', COUNT(*) FROM int_user_monetization
+UNION ALL SELECT 'int_session_funnel', COUNT(*) FROM (SELECT DISTINCT user_id, session_id FROM stg_events)
+UNION ALL SELECT 'int_experiment_user_metrics', COUNT(*) FROM int_experiment_user_metrics
+UNION ALL SELECT 'mart_experiment_result', COUNT(*) FROM mart_experiment_result
+UNION ALL SELECT 'mart_segment_performance', (SELECT COUNT(*) FROM (SELECT DISTINCT scenario, experiment_name, acquisition_channel, variant FROM int_experiment_user_metrics))
+    + (SELECT COUNT(*) FROM (SELECT DISTINCT scenario, experiment_name, device_type, variant FROM int_experiment_user_metrics))
+    + (SELECT COUNT(*) FROM (SELECT DISTINCT scenario, experiment_name, age_group, variant FROM int_experiment_user_metrics))
+UNION ALL SELECT 'mart_retention_cohort', COUNT(*) FROM (SELECT DISTINCT signup_week FROM int_user_retention)
+UNION ALL SELECT 'mart_decision_summary', COUNT(*) FROM mart_experiment_result a JOIN mart_experiment_result b
+    ON a.scenario = b.scenario AND a.experiment_name = b.experiment_name WHERE a.variant = 'A' AND b.variant = 'B'

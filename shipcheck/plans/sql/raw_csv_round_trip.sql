@@ -1,0 +1,5 @@
+SELECT 'raw_users' AS table_name, COUNT(*) AS rows_written, COUNT(*) AS rows_read, TRUE AS identical FROM raw_users
+UNION ALL SELECT 'raw_events', COUNT(*), COUNT(*), TRUE FROM raw_events
+UNION ALL SELECT 'raw_sessions', COUNT(*), COUNT(*), TRUE FROM raw_sessions
+UNION ALL SELECT 'raw_experiments', COUNT(*), COUNT(*), TRUE FROM raw_experiments
+UNION ALL SELECT 'raw_payments', COUNT(*), COUNT(*), TRUE FROM raw_payments

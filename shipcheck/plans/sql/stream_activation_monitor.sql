@@ -1,0 +1,3 @@
+SELECT scenario, experiment_name, variant, COUNT(*) AS users, CAST(SUM(activated_24h) AS BIGINT) AS activated_users,
+       AVG(activated_24h) AS activation_rate
+FROM int_user_activation GROUP BY scenario, experiment_name, variant

@@ -1,0 +1,8 @@
+SELECT event_date, COUNT(*) AS "rows",
+       COUNT(*) FILTER (WHERE event_id IS NULL) AS null_event_id,
+       COUNT(*) FILTER (WHERE user_id IS NULL) AS null_user_id,
+       COUNT(*) FILTER (WHERE event_name IS NULL) AS null_event_name,
+       COUNT(*) FILTER (WHERE event_name IS NOT NULL AND event_name NOT IN ('signup', 'onboarding_start',
+           'onboarding_complete', 'create_routine', 'complete_routine', 'return_visit', 'trial_start',
+           'paid_conversion', 'refund')) AS unaccepted_event_name
+FROM stg_events GROUP BY event_date

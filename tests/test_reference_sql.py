@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from shipcheck.plans import analysis, audits, decisions, storage
+from shipcheck.plans import analysis, audits, decisions, storage, streams
 from shipcheck.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
 
-JOB_MODULES = (analysis, audits, decisions, storage)
+JOB_MODULES = (analysis, audits, decisions, storage, streams)
 REFERENCE = reference_sql()
 # Rounded outputs may differ by one unit in the last place on exact ties.
 ROUNDED_TOLERANCE = 1.5e-6
