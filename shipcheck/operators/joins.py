@@ -1,10 +1,23 @@
-"""Join helpers for large, skewed fact tables.
+"""Joins of a large, skewed fact table to a table with at most one row per key.
 
-Row-preserving joins between two large tables are left to shuffle joins; with
-adaptive execution on, Spark measures shuffle partitions at run time and
-splits any partition much larger than the median (a hot user) across several
-tasks, replicating only the matching part of the other side.  Where a join
-only needs per-key facts, the helpers aggregate per key first instead.
+A shuffle join sends every row of a key to one task, so a key holding a large
+share of the fact rows (one account with a third of all events) would stall
+one executor.  ``lookup_join`` salts such keys:
+
+1. count fact rows per key (a partial aggregate: one row per key and map task)
+   and keep keys with more than ``hot_rows`` rows; there are at most
+   ``total_rows / hot_rows`` of them, a proven bound, so this small table is
+   broadcast;
+2. give each hot key ``ceil(rows / hot_rows)`` salt buckets: a fact row of a
+   hot key picks a bucket by hashing its own values, every other row uses
+   bucket 0;
+3. copy each hot key's lookup row once per bucket (at most
+   ``total_rows / hot_rows`` extra rows in all) and join on (key, bucket).
+
+Every fact row meets exactly one copy of its lookup row, so the result equals
+the plain join, while a hot key is spread over many tasks of about
+``hot_rows`` rows each.  The facts are scanned once for the counts and once
+for the join.
 """
 
 from __future__ import annotations
@@ -12,14 +25,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more fact rows than this is spread over several join tasks.
+DEFAULT_HOT_ROWS = 1_000_000
+
+
+def hot_keys(facts: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows and their salt bucket counts."""
+    return (facts.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > hot_rows)
+            .select(key, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_buckets")))
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
+                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``facts.join(lookup, key, how)`` with hot keys of ``facts`` salted.
+
+    ``lookup`` must hold at most one row per key; ``how`` is inner, left,
+    left_semi or left_anti.  NULL keys match nothing, as in the plain join.
+    """
+    hot = F.broadcast(hot_keys(facts, key, hot_rows))
+    fact_cols = facts.columns
+    bucket = F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]), F.col("_buckets")).cast("int"))
+    salted_facts = facts.join(hot, key, "left").withColumn("_salt", bucket).drop("_buckets")
+    copies = F.when(F.col("_buckets").isNull(), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(0), F.col("_buckets") - 1))
+    salted_lookup = (lookup.join(hot, key, "left")
+                     .withColumn("_salt", F.explode(copies)).drop("_buckets"))
+    joined = salted_facts.join(salted_lookup, [key, "_salt"], how)
+    return joined.drop("_salt")
+
 
-def rows_without_parent(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def rows_without_parent(child: DataFrame, parent: DataFrame, key: str,
+                        hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Child rows whose key is NULL or equals no non-NULL parent key (repeats kept).
 
-    NULL keys are orphans by definition and bypass the join, so they never
-    pile up in the single partition Spark would hash them to.
+    NULL keys are orphans by definition and bypass the join.
     """
     parents = parent.where(F.col(key).isNotNull()).select(key).distinct()
     null_rows = child.where(F.col(key).isNull())
-    keyed = child.where(F.col(key).isNotNull()).join(parents, key, "left_anti")
+    keyed = lookup_join(child.where(F.col(key).isNotNull()), parents, key, "left_anti", hot_rows)
     return null_rows.unionByName(keyed.select(*child.columns))

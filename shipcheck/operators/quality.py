@@ -157,18 +157,21 @@ def check_freshness(events: DataFrame, end_date: str, column: str = "event_time"
                       status.alias("status"))
 
 
-def events_before_signup(events: DataFrame, users: DataFrame) -> DataFrame:
+def events_before_signup(events: DataFrame, users: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """Count of event rows earlier than their user's earliest signup time.
 
     The user side is reduced to one row per user before the join; the event
-    side keeps only the two columns the comparison needs.
+    side keeps only the two columns the comparison needs, and users with more
+    than ``hot_rows`` events are salted across several join tasks.
     """
+    from shipcheck.operators.joins import lookup_join
+
     signup = (users.where(F.col("user_id").isNotNull() & F.col("signup_at").isNotNull())
               .groupBy("user_id").agg(F.min("signup_at").alias("first_signup_at")))
-    early = (events.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
-             .select("user_id", "event_time")
-             .join(signup, "user_id")
-             .where(F.col("event_time") < F.col("first_signup_at")))
+    timed = (events.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
+             .select("user_id", "event_time"))
+    early = lookup_join(timed, signup, "user_id", "inner", hot_rows).where(
+        F.col("event_time") < F.col("first_signup_at"))
     return early.agg(F.count(F.lit(1)).cast("double").alias("observed"))
 
 

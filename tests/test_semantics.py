@@ -220,3 +220,22 @@ def test_segment_present_in_one_arm_gives_no_row(spark):
         "device_type string, age_group string, activated_24h int, revisited_d7 int")
     rows = ev.segment_diagnostics(facts, marts.SEGMENT_DIMENSIONS).collect()
     assert sorted((r.dimension, r.segment) for r in rows) == [("acquisition_channel", "organic"), ("age_group", "20s")]
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    from shipcheck.operators.joins import lookup_join, rows_without_parent
+
+    # One hot key with many rows (including identical copies), a few cold keys,
+    # NULL keys and keys without a lookup row.
+    facts = spark.createDataFrame(
+        [("hot", i % 7) for i in range(500)] + [("cold", 1), ("cold", 2), (None, 3), ("gone", 4)] * 3,
+        "k string, v int")
+    lookup = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("spare", "S")], "k string, label string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = lookup_join(facts, lookup, "k", how, hot_rows=40)
+        plain = facts.join(lookup, "k", how)
+        cols = plain.columns
+        assert salted.select(*cols).exceptAll(plain).count() == 0, how
+        assert plain.exceptAll(salted.select(*cols)).count() == 0, how
+    orphans = rows_without_parent(facts, lookup, "k", hot_rows=40)
+    assert sorted((r.k or "", r.v) for r in orphans.collect()) == sorted([("", 3), ("gone", 4)] * 3)
