@@ -1,0 +1,4 @@
+SELECT event_id, user_id, session_id, event_time,
+       CAST(row_number() OVER (PARTITION BY user_id, session_id
+                               ORDER BY event_time ASC NULLS LAST, event_id ASC NULLS LAST) AS INTEGER) AS event_sequence
+FROM raw_events
