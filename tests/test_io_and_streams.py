@@ -195,3 +195,12 @@ def test_incremental_merge_equals_rebuild_and_is_idempotent(spark):
     rebuilt = ModelGraph({"raw_users": users, "raw_events": events, "raw_sessions": sessions,
                           "raw_experiments": exps, "raw_payments": payments}).int_experiment_user_metrics
     assert same_rows(store.metrics(), rebuilt)
+
+
+def test_approximate_funnel_is_within_five_percent(spark, sf_small):
+    approx = analysis.funnel_daily_approx(spark, sf_small).alias("a")
+    exact = analysis.mart_funnel_daily(spark, sf_small).alias("e")
+    joined = approx.join(exact, ["event_date", "step"], "full_outer")
+    assert joined.count() == exact.count() == approx.count()
+    worst = joined.select(F.max(F.abs(F.col("a.users") - F.col("e.users")) / F.col("e.users"))).first()[0]
+    assert worst <= 0.05
