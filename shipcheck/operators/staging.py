@@ -75,3 +75,31 @@ STAGING = {
     "stg_experiments": ("raw_experiments", stg_experiments),
     "stg_payments": ("raw_payments", stg_payments),
 }
+
+
+def cast_columns(df: DataFrame, schema) -> DataFrame:
+    """Selects ``schema``'s columns by name, each cast strictly to its type.
+
+    With ANSI mode on, a value that does not fit its type fails the job
+    instead of silently becoming NULL.  Doubles bound for integer columns are
+    rounded half to even first, so 2.5 becomes 2 and 2.7 becomes 3.
+    """
+    from pyspark.sql import types as T
+
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        source = dict(df.dtypes).get(field.name)
+        if isinstance(field.dataType, (T.IntegerType, T.LongType)) and source in ("double", "float"):
+            c = F.rint(c)
+        cols.append(c.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def sort_rows(df: DataFrame, keys) -> DataFrame:
+    """Ascending sort on ``keys`` with NULLs last (Spark puts them first by default).
+
+    A sort is a range shuffle; use it for final, small outputs such as cohort
+    and segment listings, not between operators.
+    """
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])

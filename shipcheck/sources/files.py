@@ -66,6 +66,28 @@ def _parse(c, data_type: T.DataType):
     return c.cast(data_type)
 
 
+def read_csv_tables(spark: SparkSession, folder: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
+    """Opens ``<folder>/<name>`` CSV inputs by header name, after checking that
+    every one exists; a missing input fails once, naming all missing ones."""
+    from pyspark.errors import AnalysisException
+
+    from shipcheck.sources.tables import MissingInputError
+
+    missing, frames = [], {}
+    for name, schema in schemas.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        try:
+            frames[name] = read_csv_by_header(spark, path, schema)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                missing.append(name)
+            else:
+                raise
+    if missing:
+        raise MissingInputError(missing)
+    return frames
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """JSON lines with NULL fields written explicitly; replaces ``path``."""
     (df.write.mode("overwrite").option("ignoreNullFields", "false")

@@ -204,3 +204,31 @@ def test_approximate_funnel_is_within_five_percent(spark, sf_small):
     assert joined.count() == exact.count() == approx.count()
     worst = joined.select(F.max(F.abs(F.col("a.users") - F.col("e.users")) / F.col("e.users"))).first()[0]
     assert worst <= 0.05
+
+
+def test_csv_tables_name_every_missing_input(spark):
+    folder = fresh_dir("csv-missing")
+    users = spark.createDataFrame([("u1", None, None, None, None)], schemas.RAW_USERS)
+    files.write_csv(users, f"{folder}/raw_users")
+    wanted = {n: schemas.RAW_SCHEMAS[n] for n in ("raw_users", "raw_events", "raw_payments")}
+    with pytest.raises(MissingInputError) as err:
+        files.read_csv_tables(spark, folder, wanted)
+    assert err.value.missing == ["raw_events", "raw_payments"]
+    assert files.read_csv_tables(spark, folder, {"raw_users": schemas.RAW_USERS})["raw_users"].count() == 1
+
+
+def test_cast_columns_is_strict_and_rounds_doubles(spark):
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([(2.5, "7"), (2.7, "8")], "amount double, n string")
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("amount", T.IntegerType())])
+    rows = staging.cast_columns(df, schema).collect()
+    assert [(r.n, r.amount) for r in rows] == [(7, 2), (8, 3)]
+    bad = spark.createDataFrame([("x",)], "n string")
+    with pytest.raises(Exception):
+        staging.cast_columns(bad, T.StructType([T.StructField("n", T.IntegerType())])).collect()
+
+
+def test_sort_rows_puts_nulls_last(spark):
+    df = spark.createDataFrame([(None,), (dt.date(2026, 1, 5),), (dt.date(2025, 12, 29),)], "w date")
+    assert [r.w for r in staging.sort_rows(df, ["w"]).collect()] == [dt.date(2025, 12, 29), dt.date(2026, 1, 5), None]
