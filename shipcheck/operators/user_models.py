@@ -210,6 +210,40 @@ def experiment_user_metrics(activation: DataFrame, retention: DataFrame,
     )
 
 
+def experiment_user_metrics_from_facts(users: DataFrame, assignments: DataFrame, facts: DataFrame,
+                                       sessions_per_user: DataFrame, monetization: DataFrame,
+                                       hours: int = ACTIVATION_HOURS,
+                                       windows: Sequence[int] = RETENTION_WINDOWS) -> DataFrame:
+    """The fact table in one plan that reads the per-user event facts once.
+
+    Equal to ``experiment_user_metrics`` over ``user_activation`` and
+    ``user_retention``: each assignment row is first paired with every profile
+    row of its user (the retention multiplicity), then the event facts are
+    attached once, through the profile row.  The first routine time is a
+    per-user value, so the profile row carries it as well as its own revisit
+    flags.  Reading the facts through a single join keeps Catalyst from
+    pruning them into two different aggregates, which would scan the event log
+    twice.
+    """
+    flags = [f"revisited_d{n}" for n in windows]
+    rows = attach_assignment(users.select(*USER_COLUMNS), assignments)
+    profiles = users.where(F.col("user_id").isNotNull()).select(
+        F.col("user_id").alias("_r_user"), F.col("signup_date").alias("_r_date"))
+    paired = rows.join(profiles, F.col("user_id") == F.col("_r_user"), "left")
+    f = facts.select(F.col("user_id").alias("_f_user"), F.col("signup_date").alias("_f_date"),
+                     "first_routine_created_at", *flags)
+    with_facts = paired.join(f, (F.col("_r_user") == F.col("_f_user"))
+                             & F.col("_r_date").eqNullSafe(F.col("_f_date")), "left")
+    joined = (with_facts.join(sessions_per_user, "user_id", "left")
+              .join(monetization, "user_id", "left"))
+    first = F.col("first_routine_created_at")
+    activated = flag(first.isNotNull() & (hour_boundaries(F.col("signup_at"), first) <= hours))
+    return joined.select(
+        *USER_COLUMNS, *ASSIGNMENT_COLUMNS, first, activated.alias("activated_24h"),
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in METRIC_DEFAULTS],
+    )
+
+
 def user_first_events(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """Per user: first event time and name, and the first time of each step.
 

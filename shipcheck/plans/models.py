@@ -115,9 +115,18 @@ class ModelGraph:
 
     @cached_property
     def int_experiment_user_metrics(self) -> DataFrame:
-        return self._model("int_experiment_user_metrics", lambda: user_models.experiment_user_metrics(
-            self.int_user_activation, self.int_user_retention, self.session_summary,
-            self.int_user_monetization))
+        return self._model("int_experiment_user_metrics", self._build_user_metrics)
+
+    def _build_user_metrics(self) -> DataFrame:
+        """From stored activation and retention when both exist; otherwise in
+        one plan that reads the per-user event facts once."""
+        if "int_user_activation" in self.overrides and "int_user_retention" in self.overrides:
+            return user_models.experiment_user_metrics(
+                self.int_user_activation, self.int_user_retention, self.session_summary,
+                self.int_user_monetization)
+        return user_models.experiment_user_metrics_from_facts(
+            self.stg_users, self.stg_experiments, self.user_event_facts, self.session_summary,
+            self.int_user_monetization)
 
     # marts
     @cached_property
