@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipcheck.functions.stats import pooled_ztest, ratio, round6, wald_interval
-from shipcheck.operators.marts import EXPERIMENT_KEYS, pair_arms
+from shipcheck.operators.marts import EXPERIMENT_KEYS, pair_arms, unpivot_dimensions
 
 CONTROL = "A"
 TREATMENT = "B"
@@ -236,8 +236,6 @@ def final_decision(experiment_list: DataFrame, evidence: DataFrame, quality: Dat
 def segment_diagnostics(user_metrics: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Per experiment, dimension and segment with both arms: arm counts, rounded
     rates, lifts and D7 delta.  No test is run."""
-    from shipcheck.operators.marts import unpivot_dimensions
-
     long = unpivot_dimensions(
         user_metrics.where(F.col("experiment_name").isNotNull()
                            & F.col("variant").isin(CONTROL, TREATMENT))

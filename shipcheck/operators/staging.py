@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipcheck.functions.time import calendar_date, week_start
 
@@ -77,15 +78,13 @@ STAGING = {
 }
 
 
-def cast_columns(df: DataFrame, schema) -> DataFrame:
+def cast_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Selects ``schema``'s columns by name, each cast strictly to its type.
 
     With ANSI mode on, a value that does not fit its type fails the job
     instead of silently becoming NULL.  Doubles bound for integer columns are
     rounded half to even first, so 2.5 becomes 2 and 2.7 becomes 3.
     """
-    from pyspark.sql import types as T
-
     cols = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")

@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, source_dir)``, reads the raw tables it needs from
 ``source_dir`` and returns a lazy DataFrame.  Wide jobs that feed several
-outputs from one fact table store it first (see ``decision_jobs``).
+outputs from one fact table store it first (see ``shipcheck.plans.decisions``).
 """
 
 from __future__ import annotations
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from shipcheck.operators import evidence as ev
 from shipcheck.operators import marts, quality, user_models
+from shipcheck.operators.joins import rows_without_parent
 from shipcheck.operators.marts import SEGMENT_DIMENSIONS
 from shipcheck.plans.models import ModelGraph
+from shipcheck.sources.schemas import RAW_TABLES
 
 USERS_EVENTS = ("raw_users", "raw_events")
 ACTIVATION_INPUTS = ("raw_users", "raw_events", "raw_experiments")
 
 
-def _graph(spark: SparkSession, source_dir: str, names=None) -> ModelGraph:
-    return ModelGraph.from_source(spark, source_dir, names) if names else ModelGraph.from_source(spark, source_dir)
+def _graph(spark: SparkSession, source_dir: str, names=RAW_TABLES) -> ModelGraph:
+    """The model graph over the named raw tables (all five by default)."""
+    return ModelGraph.from_source(spark, source_dir, names)
 
 
 # staging
@@ -307,7 +310,5 @@ def quality_suite_extended(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shipcheck.operators.joins import rows_without_parent
-
     g = _graph(spark, source_dir, USERS_EVENTS)
     return rows_without_parent(g.raw["raw_events"], g.raw["raw_users"], "user_id")
