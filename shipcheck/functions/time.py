@@ -41,6 +41,24 @@ def day_boundaries(start: Column, end: Column) -> Column:
     return F.datediff(F.to_date(end), F.to_date(start))
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds since the epoch of a zoneless timestamp, with its fraction.
+
+    Built from calendar fields, so a daylight-saving switch in the session
+    zone cannot add or remove an hour.
+    """
+    days = F.datediff(F.to_date(ts), _epoch()).cast("long")
+    return (days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+            + F.date_part(F.lit("SECOND"), ts))
+
+
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """Whole seconds elapsed from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", start, end)
+    return (epoch_seconds(end) - epoch_seconds(start)).cast("long")
+
+
+def utc_now_text() -> Column:
+    """The current time in UTC as ISO-8601 text with a ``Z`` suffix,
+    whatever the session time zone."""
+    utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -15,6 +15,8 @@ from shipcheck.operators import evidence as ev
 from shipcheck.operators import reporting
 from shipcheck.operators.quality import quality_report
 from shipcheck.operators.marts import EXPERIMENT_KEYS, SEGMENT_DIMENSIONS
+from shipcheck.functions.ids import stable_id
+from shipcheck.functions.time import utc_now_text
 from shipcheck.plans.models import ModelGraph
 from shipcheck.plans.storage import build_and_store_models
 from shipcheck.session import scratch_path
@@ -108,7 +110,7 @@ def quality_document(checks: DataFrame) -> DataFrame:
     fails, warns = F.count_if(status == "FAIL"), F.count_if(status == "WARN")
     return checks.agg(
         F.when(fails > 0, F.lit("FAIL")).when(warns > 0, F.lit("WARN")).otherwise(F.lit("PASS")).alias("status"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("generated_at"),
+        utc_now_text().alias("generated_at"),
         F.struct(F.count_if(status == "PASS").alias("pass"), warns.alias("warn"), fails.alias("fail"),
                  F.count(F.lit(1)).alias("total")).alias("summary"),
         F.sort_array(F.collect_list(F.struct("check_name", "check_type", "status", "observed"))).alias("checks"),
@@ -116,9 +118,17 @@ def quality_document(checks: DataFrame) -> DataFrame:
 
 
 def write_memos(memos: DataFrame, path: str) -> None:
-    """One memo text file per experiment, in folders named by its keys."""
-    (memos.repartition(*EXPERIMENT_KEYS).select(*EXPERIMENT_KEYS, "memo_text")
-     .write.mode("overwrite").partitionBy(*EXPERIMENT_KEYS).text(path))
+    """One memo text file per experiment, in a folder ``memo_id=<id>``.
+
+    The id is a stable hash of the NULL-aware keys, so an empty and a NULL
+    scenario get different folders; the memo's first line names the experiment.
+    """
+    def tagged(c: str):
+        return F.coalesce(F.concat(F.lit("value:"), F.col(c)), F.lit("null"))
+
+    memo_id = stable_id("memo", *[tagged(k) for k in EXPERIMENT_KEYS])
+    (memos.select(memo_id.alias("memo_id"), "memo_text").repartition("memo_id")
+     .write.mode("overwrite").partitionBy("memo_id").text(path))
 
 
 def decision_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,7 +152,7 @@ def decision_run(spark: SparkSession, source_dir: str, output_dir: str | None =
     evidence = files.read_stored(spark, f"{out}/evidence")
     segments = ev.segment_diagnostics(graph.int_experiment_user_metrics, SEGMENT_DIMENSIONS)
     records = reporting.experiment_records(evidence, graph.variant_summary, segments)
-    files.write_json(records.withColumn("generated_at", F.current_timestamp()), f"{out}/experiment_result")
+    files.write_json(records.withColumn("generated_at", utc_now_text()), f"{out}/experiment_result")
 
     decisions = ev.final_decision(graph.experiments, evidence, quality_report(checks))
     files.store_table(decisions, f"{out}/decisions")

@@ -34,3 +34,19 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     expected = rows_of_duckdb(con, REFERENCE[name], result.columns)
     tol = ROUNDED_TOLERANCE if name in ROUNDED else 1e-9
     assert_same_rows(rows_of_spark(result), expected, tol)
+
+
+@pytest.mark.parametrize("name", ["int_user_activation", "int_user_retention", "sequence_events",
+                                  "session_duration_audit", "check_freshness", "mart_user_activation"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
+    source = f"{data_root}/odd"
+    con = duckdb_over(source)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone with daylight saving changes, to catch any zone-dependent step.
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        result = _job(name)(spark, source)
+        got = rows_of_spark(result)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(got, rows_of_duckdb(con, REFERENCE[name], result.columns))
