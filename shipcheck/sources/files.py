@@ -119,10 +119,13 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 def same_multiset(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row, ``identical``: whether the two frames hold the same rows as multisets.
 
-    ``exceptAll`` both ways compares whole rows, NULL equal to NULL, with one
-    shuffle on all columns; no row reaches the driver.
+    Rows of ``left`` count +1 and rows of ``right`` -1; grouping by every
+    column (NULL equal to NULL) leaves a non-zero sum exactly where the
+    multisets differ.  One shuffle, and partial aggregation folds repeated
+    rows before it; no row reaches the driver.
     """
     columns = left.columns
-    diff = left.select(*columns).exceptAll(right.select(*columns)).unionAll(
-        right.select(*columns).exceptAll(left.select(*columns)))
-    return diff.agg((F.count(F.lit(1)) == 0).alias("identical"))
+    signed = (left.select(*columns, F.lit(1).alias("_side"))
+              .unionByName(right.select(*columns, F.lit(-1).alias("_side"))))
+    unbalanced = signed.groupBy(*columns).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0)
+    return unbalanced.agg((F.count(F.lit(1)) == 0).alias("identical"))

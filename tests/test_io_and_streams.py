@@ -232,3 +232,11 @@ def test_cast_columns_is_strict_and_rounds_doubles(spark):
 def test_sort_rows_puts_nulls_last(spark):
     df = spark.createDataFrame([(None,), (dt.date(2026, 1, 5),), (dt.date(2025, 12, 29),)], "w date")
     assert [r.w for r in staging.sort_rows(df, ["w"]).collect()] == [dt.date(2025, 12, 29), dt.date(2026, 1, 5), None]
+
+
+def test_same_multiset_counts_repeats(spark):
+    a = spark.createDataFrame([("x", 1), ("x", 1), (None, 2)], "k string, v int")
+    b = spark.createDataFrame([("x", 1), (None, 2), ("x", 1)], "k string, v int")
+    c = spark.createDataFrame([("x", 1), (None, 2), (None, 2)], "k string, v int")
+    assert files.same_multiset(a, b).first().identical is True
+    assert files.same_multiset(a, c).first().identical is False
