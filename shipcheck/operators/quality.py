@@ -81,13 +81,31 @@ def run_table_checks(df: DataFrame, checks: Sequence[TableCheck]) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
+def duplicate_key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key groups (NULL is a group) that occur in more than one row, exactly.
+
+    Mostly-unique keys such as event ids gain nothing from partial
+    aggregation, so grouping them directly would shuffle every full key.
+    Instead, 64-bit hashes of the keys are counted first (8 bytes per row);
+    only rows whose hash repeats -- true repeats and rare collisions, a small
+    set that adaptive execution broadcasts after measuring it -- are then
+    grouped by their real keys.
+    """
+    hashed = df.select(*keys, F.xxhash64(*[F.col(k) for k in keys]).alias("_h"))
+    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_h"))
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    return (candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1))
+
+
 def check_unique_key(df: DataFrame, table: str, key: str | Sequence[str],
                      check_name: str | None = None) -> DataFrame:
     """Counts key *groups* (NULL is a group) that occur in more than one row."""
     keys = [key] if isinstance(key, str) else list(key)
     name = check_name or f"unique_{table}_{'_'.join(keys)}"
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    observed = F.count_if(F.col("n") > 1).cast("double")
+    counts = duplicate_key_groups(df, keys)
+    observed = F.count(F.lit(1)).cast("double")
     return counts.agg(observed.alias("observed")).select(
         F.lit(name).alias("check_name"), F.lit("unique").alias("check_type"),
         fail_if_positive(F.col("observed")).alias("status"), "observed")
