@@ -240,3 +240,13 @@ def test_same_multiset_counts_repeats(spark):
     c = spark.createDataFrame([("x", 1), (None, 2), (None, 2)], "k string, v int")
     assert files.same_multiset(a, b).first().identical is True
     assert files.same_multiset(a, c).first().identical is False
+
+
+def test_model_build_rerun_replaces_tables(spark, sf_tiny):
+    folder = fresh_dir("models")
+    first = {r.table_name: r.row_count for r in storage.model_build(spark, sf_tiny, folder).collect()}
+    second = {r.table_name: r.row_count for r in storage.model_build(spark, sf_tiny, folder).collect()}
+    assert len(first) == 19 and first == second
+    stored = spark.read.parquet(f"{folder}/int_experiment_user_metrics")
+    assert stored.count() == first["int_experiment_user_metrics"]
+    assert spark.read.parquet(f"{folder}/stg_events").count() == first["raw_events"]
