@@ -250,3 +250,28 @@ def test_model_build_rerun_replaces_tables(spark, sf_tiny):
     stored = spark.read.parquet(f"{folder}/int_experiment_user_metrics")
     assert stored.count() == first["int_experiment_user_metrics"]
     assert spark.read.parquet(f"{folder}/stg_events").count() == first["raw_events"]
+
+
+def test_decision_run_saves_every_output(spark, sf_small):
+    import glob
+    import json
+
+    from shipcheck.plans import decisions
+
+    out = fresh_dir("decision-run")
+    result = decisions.decision_run(spark, sf_small, out)
+    rows = result.collect()
+    experiments = analysis.int_experiment_user_metrics(spark, sf_small).where(
+        F.col("experiment_name").isNotNull()).select("scenario", "experiment_name").distinct().count()
+    assert len(rows) == experiments
+    report = [json.loads(line) for f in glob.glob(f"{out}/quality_report/*.json") for line in open(f)]
+    assert len(report) == 1 and report[0]["generated_at"].endswith("Z")
+    assert report[0]["summary"]["total"] == len(report[0]["checks"])
+    assert all(r.quality_status == report[0]["status"] for r in rows)
+    records = spark.read.json(f"{out}/experiment_result")
+    assert records.count() == sum(1 for r in rows if r.suggested_decision is not None)
+    memos = glob.glob(f"{out}/decision_memo/memo_id=*/*.txt")
+    assert len(memos) == len(rows)
+    for row in rows:
+        assert row.decision == ("Investigate" if row.quality_status == "FAIL" or row.suggested_decision is None
+                                else row.suggested_decision)
