@@ -83,10 +83,21 @@ def user_event_facts(users: DataFrame, events: DataFrame, routine_event: str = R
     return signup_keys(users).join(days, "user_id").groupBy("user_id", "signup_date").agg(*aggs)
 
 
+def same_date(a: Column, b: Column) -> Column:
+    """NULL-safe date equality written as a plain condition.
+
+    Spark turns ``<=>`` (or an equivalent OR of equalities) into an extra join
+    key and then partitions by (user, date).  A day difference of zero is not
+    a key, so it is checked within each user's matches and the joins on
+    ``user_id`` keep sharing one partitioning.
+    """
+    return F.coalesce(F.datediff(a, b) == 0, a.isNull() & b.isNull())
+
+
 def _join_facts(rows: DataFrame, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Left join on equal user_id (NULL matches nothing) and NULL-safe signup date."""
     f = facts.select(F.col("user_id").alias("_f_user"), F.col("signup_date").alias("_f_date"), *columns)
-    cond = (F.col("user_id") == F.col("_f_user")) & F.col("signup_date").eqNullSafe(F.col("_f_date"))
+    cond = (F.col("user_id") == F.col("_f_user")) & same_date(F.col("signup_date"), F.col("_f_date"))
     return rows.join(f, cond, "left").drop("_f_user", "_f_date")
 
 
@@ -232,8 +243,10 @@ def experiment_user_metrics_from_facts(users: DataFrame, assignments: DataFrame,
     paired = rows.join(profiles, F.col("user_id") == F.col("_r_user"), "left")
     f = facts.select(F.col("user_id").alias("_f_user"), F.col("signup_date").alias("_f_date"),
                      "first_routine_created_at", *flags)
-    with_facts = paired.join(f, (F.col("_r_user") == F.col("_f_user"))
-                             & F.col("_r_date").eqNullSafe(F.col("_f_date")), "left")
+    # A paired row's profile has the row's own user_id (NULL ids pair with
+    # nothing), so joining on user_id keeps the partitioning of the joins above.
+    with_facts = paired.join(f, (F.col("user_id") == F.col("_f_user"))
+                             & same_date(F.col("_r_date"), F.col("_f_date")), "left")
     joined = (with_facts.join(sessions_per_user, "user_id", "left")
               .join(monetization, "user_id", "left"))
     first = F.col("first_routine_created_at")

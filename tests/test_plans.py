@@ -45,3 +45,15 @@ def test_scans_read_only_needed_columns(spark, sf_tiny):
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
     assert len(schemas) == 1
     assert "session_id" not in schemas[0] and "event_sequence" not in schemas[0]
+
+
+def test_fact_table_joins_share_one_user_partitioning(spark, sf_tiny):
+    # Without broadcasts, as on a large cluster: every join of the fact table
+    # is keyed on the user alone, so the rows are never re-shuffled between joins.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(analysis.int_experiment_user_metrics(spark, sf_tiny))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in text.splitlines() if line.startswith("Left keys")]
+    assert joins and all("signup_date" not in line and "_date" not in line for line in joins), joins
