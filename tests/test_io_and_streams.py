@@ -275,3 +275,43 @@ def test_decision_run_saves_every_output(spark, sf_small):
     for row in rows:
         assert row.decision == ("Investigate" if row.quality_status == "FAIL" or row.suggested_decision is None
                                 else row.suggested_decision)
+
+
+def test_memo_carries_the_required_content(spark, sf_small):
+    from shipcheck.plans import decisions
+
+    memos = {(r.scenario, r.experiment_name): r for r in decisions.decision_memo(spark, sf_small).collect()}
+    final = {(r.scenario, r.experiment_name): r for r in analysis.final_decision(spark, sf_small).collect()}
+    labels = {(r.scenario, r.experiment_name): r
+              for r in decisions.format_evidence_labels(spark, sf_small).collect()}
+    assert memos.keys() == final.keys()
+    for key, memo in memos.items():
+        text = memo.memo_text
+        assert memo.decision == final[key].decision and f"Decision: {memo.decision}" in text
+        assert f"Data quality: {final[key].quality_status}" in text
+        for line in ("D7 revisit: ", "Refund rate: ", "Session activity: "):
+            assert line in text
+        assert all(f"{n}. " in text for n in (1, 2, 3))
+        if key in labels:
+            assert labels[key].activation_a_label in text and labels[key].activation_b_label in text
+            assert labels[key].lift_label in text
+        else:
+            assert "n/a" in text
+
+
+def test_nested_result_agrees_with_flat_queries(spark, sf_small):
+    from shipcheck.plans import decisions
+
+    records = decisions.experiment_result(spark, sf_small).collect()
+    lifts = {(r.scenario, r.experiment_name): r for r in analysis.experiment_lift(spark, sf_small).collect()}
+    tests = {(r.scenario, r.experiment_name): r for r in analysis.proportion_ztest(spark, sf_small).collect()}
+    segments = analysis.segment_diagnostics(spark, sf_small).groupBy("scenario", "experiment_name").count()
+    segment_counts = {(r.scenario, r.experiment_name): r["count"] for r in segments.collect()}
+    assert len(records) == len(lifts)
+    for rec in records:
+        key = (rec.scenario, rec.experiment_name)
+        assert rec.absolute_lift == lifts[key].absolute_lift
+        assert rec.variant_a.activation_rate == lifts[key].variant_a_activation
+        assert rec.p_value == tests[key].p_value and rec.variant_b.users == tests[key].users_b
+        assert len(rec.segment_diagnostics) == segment_counts.get(key, 0)
+        assert [g.guardrail for g in rec.guardrails] == ["d7_revisit", "refund_rate", "session_activity"]
