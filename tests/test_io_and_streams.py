@@ -315,3 +315,12 @@ def test_nested_result_agrees_with_flat_queries(spark, sf_small):
         assert rec.p_value == tests[key].p_value and rec.variant_b.users == tests[key].users_b
         assert len(rec.segment_diagnostics) == segment_counts.get(key, 0)
         assert [g.guardrail for g in rec.guardrails] == ["d7_revisit", "refund_rate", "session_activity"]
+
+
+def test_command_line_runs_a_job(spark, sf_tiny, capsys):
+    from shipcheck.__main__ import jobs, main
+
+    assert {"decision_run", "activation_ab_test", "stream_funnel_daily", "model_build"} <= set(jobs())
+    out = fresh_dir("cli")
+    main(["scenario_label", sf_tiny, "--output", f"{out}/label"])
+    assert spark.read.parquet(f"{out}/label").count() == 1
