@@ -69,15 +69,6 @@ def stg_payments(raw_payments: DataFrame) -> DataFrame:
     )
 
 
-STAGING = {
-    "stg_users": ("raw_users", stg_users),
-    "stg_events": ("raw_events", stg_events),
-    "stg_sessions": ("raw_sessions", stg_sessions),
-    "stg_experiments": ("raw_experiments", stg_experiments),
-    "stg_payments": ("raw_payments", stg_payments),
-}
-
-
 def cast_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Selects ``schema``'s columns by name, each cast strictly to its type.
 

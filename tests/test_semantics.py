@@ -239,3 +239,16 @@ def test_salted_lookup_join_equals_plain_join(spark):
         assert plain.exceptAll(salted.select(*cols)).count() == 0, how
     orphans = rows_without_parent(facts, lookup, "k", hot_rows=40)
     assert sorted((r.k or "", r.v) for r in orphans.collect()) == sorted([("", 3), ("gone", 4)] * 3)
+
+
+def test_day_and_hour_boundaries(spark):
+    from shipcheck.functions.time import day_boundaries, elapsed_seconds, hour_boundaries
+
+    df = spark.createDataFrame([(T(2026, 1, 1, 23, 59), T(2026, 1, 2, 0, 1)),
+                                (T(2026, 1, 1, 10, 59, 59), T(2026, 1, 2, 11, 0, 0)),
+                                (T(2026, 1, 2, 0, 0, 30), T(2026, 1, 1, 23, 59, 59, 500000))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    rows = df.select(day_boundaries(F.col("a"), F.col("b")).alias("d"),
+                     hour_boundaries(F.col("a"), F.col("b")).alias("h"),
+                     elapsed_seconds(F.col("a"), F.col("b")).alias("s")).collect()
+    assert [(r.d, r.h, r.s) for r in rows] == [(1, 1, 120), (1, 25, 86401), (-1, -1, -30)]
