@@ -188,6 +188,9 @@ def funnel_rates(users: DataFrame, events: DataFrame) -> DataFrame:
 
     Each distinct user counts in their earliest signup week.  Starters and
     completers are users with the step; routines are distinct event ids.
+    Distinct ids are counted per user before the join, so the event log is
+    reduced to one row per user; since distinct users never share an event
+    id, the per-user counts add up to the week's distinct count.
     """
     cohort = (users.where(F.col("user_id").isNotNull() & F.col("signup_week").isNotNull())
               .groupBy("user_id").agg(F.min("signup_week").alias("signup_week")))
