@@ -165,6 +165,7 @@ def test_quality_counts_stream_equals_batch(spark, odd_dir):
 
 
 def test_incremental_merge_equals_rebuild_and_is_idempotent(spark):
+    # Profiles, assignments, sessions, payments and events made up for the test.
     users = spark.createDataFrame([
         ("u1", T(2026, 1, 1, 10), "organic", "mobile", "20s"),
         ("u1", T(2026, 1, 3, 10), "organic", "tablet", "20s"),

@@ -2,7 +2,8 @@
 
 Every scenario has 5,000 users per arm.  A user has a trait when their index
 in the arm is below the trait's count, so the arm aggregates are exact and the
-expected decisions do not depend on random draws.
+expected decisions do not depend on random draws.  The users and their
+traits are made up for the tests.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""Edge cases of the metric definitions, on small hand-built tables."""
+"""Edge cases of the metric definitions, on small hand-built tables.
+
+Every user, event, payment and arm count here is made up for the tests.
+"""
 
 from __future__ import annotations
 
