@@ -106,3 +106,72 @@ def test_damaged_assignments_fail_the_quality_gate(spark):
     decision = ev.final_decision(evidence.select("scenario", "experiment_name"), evidence, report).first()
     assert decision.quality_status == "FAIL" and decision.decision == "Investigate"
     assert decision.suggested_decision == "Ship"
+
+
+def raw_tables(spark, scenarios):
+    """Raw tables whose per-arm aggregates equal the scenario counts exactly.
+
+    Activated users create a routine 2 hours after signup; D7 returners come
+    back on day 3; a user's sessions, trial, purchase and refund follow the
+    same index rule.  All rows are made up for the test.
+    """
+    from datetime import datetime
+
+    from shipcheck.sources import schemas
+
+    base = datetime(2026, 1, 5, 9, 0, 0)
+    users, exps, events, sessions, payments = [], [], [], [], []
+    for scenario, (shift, _) in scenarios.items():
+        for variant, counts in (("A", ARM_A), ("B", {**ARM_A, **shift})):
+            i = F.col("id")
+            uid = F.concat(F.lit(f"{scenario}_{variant}_"), i.cast("string"))
+            frame = spark.range(USERS_PER_ARM).select(i, uid.alias("user_id"),
+                                                      F.lit(base).cast("timestamp_ntz").alias("signup_at"))
+            users.append(frame.select("user_id", "signup_at", F.lit("organic").alias("acquisition_channel"),
+                                      F.lit("mobile").alias("device_type"), F.lit("20s").alias("age_group")))
+            exps.append(frame.select("user_id", F.lit("onboarding_v2").alias("experiment_name"),
+                                     F.lit(variant).alias("variant"), F.col("signup_at").alias("assigned_at"),
+                                     F.lit(scenario).alias("scenario")))
+            ev_rows = [("create_routine", counts["activated"], 2 * 3600), ("return_visit", counts["d7"], 3 * 86400)]
+            for name, n, offset in ev_rows:
+                events.append(frame.where(i < n).select(
+                    F.concat(F.lit(f"{name}_"), F.col("user_id")).alias("event_id"), "user_id",
+                    F.lit(None).cast("string").alias("session_id"), F.lit(name).alias("event_name"),
+                    (F.col("signup_at") + F.expr(f"INTERVAL {offset} SECONDS")).alias("event_time"),
+                    F.lit(1).alias("event_sequence")))
+            extra = counts["sessions"] - USERS_PER_ARM
+            sessions.append(frame.select(
+                F.explode(F.when(i < extra, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))).alias("k"),
+                "user_id", "signup_at").select(
+                F.concat(F.lit("s"), F.col("k").cast("string"), F.lit("_"), F.col("user_id")).alias("session_id"),
+                "user_id", F.col("signup_at").alias("session_start"), F.col("signup_at").alias("session_end"),
+                F.lit(600).alias("duration_seconds"), F.lit("mobile").alias("device_type"),
+                F.lit("signup").alias("session_type")))
+            for status, n, amount in (("trial_start", counts["trials"], 0), ("paid_conversion", counts["paid"], 5900),
+                                      ("refund", counts["refunded"], -5900)):
+                payments.append(frame.where(i < n).select(
+                    F.concat(F.lit(f"{status}_"), F.col("user_id")).alias("payment_id"), "user_id",
+                    F.lit(status).alias("payment_status"), F.col("signup_at").alias("payment_time"),
+                    F.lit(amount).alias("amount")))
+
+    def stack(frames, schema):
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.select(*[F.col(s.name).cast(s.dataType).alias(s.name) for s in schema.fields])
+
+    return {"raw_users": stack(users, schemas.RAW_USERS), "raw_experiments": stack(exps, schemas.RAW_EXPERIMENTS),
+            "raw_events": stack(events, schemas.RAW_EVENTS), "raw_sessions": stack(sessions, schemas.RAW_SESSIONS),
+            "raw_payments": stack(payments, schemas.RAW_PAYMENTS)}
+
+
+def test_scenarios_from_raw_tables(spark):
+    from shipcheck.plans.models import ModelGraph
+
+    graph = ModelGraph(raw_tables(spark, SCENARIOS))
+    got = {r.scenario: r for r in ev.suggested_decision(graph.evidence).collect()}
+    for scenario, (_, expected) in SCENARIOS.items():
+        assert got[scenario].suggested_decision == ("Ship" if expected == "Investigate" else expected), scenario
+    z = {r.scenario: r.z_stat for r in ev.proportion_ztest(graph.evidence).collect()}
+    assert z["strong_positive"] == 5.337605
+    assert graph.quality_report.first().status == "PASS"
