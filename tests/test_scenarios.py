@@ -175,3 +175,16 @@ def test_scenarios_from_raw_tables(spark):
     z = {r.scenario: r.z_stat for r in ev.proportion_ztest(graph.evidence).collect()}
     assert z["strong_positive"] == 5.337605
     assert graph.quality_report.first().status == "PASS"
+
+
+def test_ship_implies_significant_lift_and_passing_guardrails(spark):
+    evidence = ev.with_evidence(ev.paired_arms(marts.variant_summary(stacked_metrics(spark))))
+    review = {}
+    for r in ev.guardrail_review(evidence).collect():
+        review.setdefault(r.scenario, []).append(r.status)
+    for row in ev.suggested_decision(evidence).collect():
+        if row.suggested_decision == "Ship":
+            assert row.absolute_lift > 0 and row.p_value < 0.05 and row.guardrail_status == "PASS"
+            assert review[row.scenario] == ["PASS", "PASS", "PASS"]
+        else:
+            assert row.absolute_lift <= 0 or row.p_value >= 0.05 or "WARN" in review[row.scenario]
