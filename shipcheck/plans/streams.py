@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipcheck.session import scratch_path
+from shipcheck.sources import files
 from shipcheck.sources.tables import require_tables
 from shipcheck.streaming import events as st
 
@@ -51,6 +52,9 @@ def stream_activation_monitor(spark: SparkSession, source_dir: str, work_folder:
     """Per-arm activation of every experiment, kept current as events arrive."""
     tables = require_tables(spark, source_dir, ["raw_users", "raw_experiments", "raw_events"])
     work = work_folder or scratch_path(spark, "activation-stream")
-    base = st.activation_base(tables["raw_users"], tables["raw_experiments"])
+    # The static side is aggregated once and stored, so each micro-batch reads
+    # it instead of re-aggregating users and assignments.
+    files.store_table(st.activation_base(tables["raw_users"], tables["raw_experiments"]), f"{work}/base")
+    base = files.read_stored(spark, f"{work}/base")
     activated = _run(spark, st.activated_arms_stream(st.read_event_stream(spark, source_dir), base), work)
     return st.activation_monitor_view(base, activated)
