@@ -22,8 +22,9 @@ from shipcheck.plans.storage import build_and_store_models
 from shipcheck.session import scratch_path
 from shipcheck.sources import files
 
-STORED_FOR_DECISIONS = ("user_event_facts", "int_user_activation", "int_user_retention",
-                        "int_experiment_user_metrics")
+# Stored in order: the shared event facts, the activation rows (read by the
+# quality checks) and the fact table, which is built from the stored facts.
+STORED_FOR_DECISIONS = ("user_event_facts", "int_user_activation", "int_experiment_user_metrics")
 
 
 def stored_graph(spark: SparkSession, source_dir: str, folder: str | None = None,
