@@ -21,19 +21,23 @@ DAMAGED_ROWS = 25
 
 
 def assign_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable 50/50 assignment of every user to the reminder-copy experiment."""
     users = read_table(spark, source_dir, "raw_users")
     return assignment.assign_variants(users, REMINDER_EXPERIMENT, REMINDER_WEIGHTS, REMINDER_SEED)
 
 
 def propensity_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Baseline activation propensity per user row, with and without treatment."""
     return assignment.propensity_score(read_table(spark, source_dir, "raw_users"))
 
 
 def stable_session_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable surrogate id of each user's signup session."""
     return assignment.stable_session_ids(read_table(spark, source_dir, "raw_users"))
 
 
 def inject_invalid_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A copy of the assignments with 25 onboarding rows set to variant C."""
     exps = read_table(spark, source_dir, "raw_experiments")
     return assignment.inject_invalid_values(
         exps, "variant", DAMAGED_VARIANT, DAMAGED_ROWS,
@@ -42,6 +46,7 @@ def inject_invalid_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sequence_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each session's events numbered from 1 in time order."""
     return sequencing.sequence_events(read_table(spark, source_dir, "raw_events"))
 
 

@@ -97,11 +97,13 @@ def experiment_result(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def decision_memo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One readable memo per experiment with its gated decision."""
     graph = stored_graph(spark, source_dir)
     return reporting.decision_memo(graph.decisions, graph.evidence)
 
 
 def format_evidence_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Printable labels for each experiment's headline evidence."""
     return reporting.evidence_labels(ModelGraph.from_source(spark, source_dir).evidence)
 
 
