@@ -147,18 +147,15 @@ def decision_run(spark: SparkSession, source_dir: str, output_dir: str | None =
     out = output_dir or scratch_path(spark, "decision-run")
     graph = build_and_store_models(spark, source_dir, f"{out}/models")
 
-    files.store_table(graph.quality_checks, f"{out}/quality_checks")
-    checks = files.read_stored(spark, f"{out}/quality_checks")
+    checks = files.store_and_reload(graph.quality_checks, f"{out}/quality_checks")
     files.write_json(quality_document(checks), f"{out}/quality_report")
 
-    files.store_table(graph.evidence, f"{out}/evidence")
-    evidence = files.read_stored(spark, f"{out}/evidence")
+    evidence = files.store_and_reload(graph.evidence, f"{out}/evidence")
     segments = ev.segment_diagnostics(graph.int_experiment_user_metrics, SEGMENT_DIMENSIONS)
     records = reporting.experiment_records(evidence, graph.variant_summary, segments)
     files.write_json(records.withColumn("generated_at", utc_now_text()), f"{out}/experiment_result")
 
     decisions = ev.final_decision(graph.experiments, evidence, quality_report(checks))
-    files.store_table(decisions, f"{out}/decisions")
-    stored = files.read_stored(spark, f"{out}/decisions")
+    stored = files.store_and_reload(decisions, f"{out}/decisions")
     write_memos(reporting.decision_memo(stored, evidence), f"{out}/decision_memo")
     return stored.select(*EXPERIMENT_KEYS, "quality_status", "suggested_decision", "decision")

@@ -84,8 +84,7 @@ class ModelGraph:
         stored = dict(self.overrides)
         graph: ModelGraph = self
         for name in names:
-            files.store_table(getattr(graph, name), f"{folder}/{name}")
-            stored[name] = files.read_stored(spark, f"{folder}/{name}")
+            stored[name] = files.store_and_reload(getattr(graph, name), f"{folder}/{name}")
             graph = ModelGraph(self.raw, stored)
         return graph
 

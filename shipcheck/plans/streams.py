@@ -12,40 +12,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipcheck.session import scratch_path
+from shipcheck.operators.staging import stg_events
 from shipcheck.sources import files
-from shipcheck.sources.tables import require_tables
+from shipcheck.sources.files import read_stored
+from shipcheck.sources.tables import require_tables, table_path
 from shipcheck.streaming import events as st
 
 
+def event_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The event table of ``source_dir`` as a stream of arriving files.
+
+    A table stored as a folder is watched as that folder; a table stored as a
+    single file is picked out of ``source_dir`` by name, since a stream needs a
+    folder to watch.
+    """
+    path = table_path(source_dir, "raw_events")
+    listed = require_tables(spark, source_dir, ["raw_events"])["raw_events"].inputFiles()
+    single_file = len(listed) == 1 and listed[0].rstrip("/").endswith("/raw_events.parquet")
+    if single_file:
+        return st.read_event_stream(spark, source_dir, "raw_events*.parquet")
+    return st.read_event_stream(spark, path, "*.parquet")
+
+
 def stream_event_ingest(spark: SparkSession, source_dir: str, work_folder: str | None = None) -> DataFrame:
     """Ingests arriving event files into the date-partitioned event store."""
-    require_tables(spark, source_dir, ["raw_events"])
     work = work_folder or scratch_path(spark, "event-ingest")
-    query = st.ingest_events(st.read_event_stream(spark, source_dir), f"{work}/store", f"{work}/checkpoint")
+    stream = event_stream(spark, source_dir)
+    query = st.ingest_events(stream, f"{work}/store", f"{work}/checkpoint")
     query.awaitTermination()
-    stored = spark.read.parquet(f"{work}/store")
-    return stored.select("event_id", "user_id", "session_id", "event_name", "event_time",
-                         "event_sequence", "event_date")
+    staged = stg_events(stream)
+    # The sink's commit log lists exactly the committed files; with the schema
+    # given, a store that received no rows reads as empty.
+    return read_stored(spark, f"{work}/store", staged.schema).select(*staged.columns)
 
 
 def _run(spark: SparkSession, result: DataFrame, work: str) -> DataFrame:
+    # Seed an empty result (kept if one exists) so that a stream with nothing
+    # to process still leaves a readable, empty table.
+    spark.createDataFrame([], result.schema).write.mode("ignore").parquet(f"{work}/result")
     query = st.run_to_table(result, f"{work}/result", f"{work}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/result")
+    return read_stored(spark, f"{work}/result", result.schema)
 
 
 def stream_funnel_daily(spark: SparkSession, source_dir: str, work_folder: str | None = None) -> DataFrame:
     """The daily onboarding funnel maintained as events stream in."""
-    require_tables(spark, source_dir, ["raw_events"])
     work = work_folder or scratch_path(spark, "funnel-stream")
-    return _run(spark, st.funnel_daily_stream(st.read_event_stream(spark, source_dir)), work)
+    return _run(spark, st.funnel_daily_stream(event_stream(spark, source_dir)), work)
 
 
 def stream_quality_counts(spark: SparkSession, source_dir: str, work_folder: str | None = None) -> DataFrame:
     """Running per-day data-quality counters over the event stream."""
-    require_tables(spark, source_dir, ["raw_events"])
     work = work_folder or scratch_path(spark, "quality-stream")
-    return _run(spark, st.quality_counts_stream(st.read_event_stream(spark, source_dir)), work)
+    return _run(spark, st.quality_counts_stream(event_stream(spark, source_dir)), work)
 
 
 def stream_activation_monitor(spark: SparkSession, source_dir: str, work_folder: str | None = None) -> DataFrame:
@@ -54,7 +73,7 @@ def stream_activation_monitor(spark: SparkSession, source_dir: str, work_folder:
     work = work_folder or scratch_path(spark, "activation-stream")
     # The static side is aggregated once and stored, so each micro-batch reads
     # it instead of re-aggregating users and assignments.
-    files.store_table(st.activation_base(tables["raw_users"], tables["raw_experiments"]), f"{work}/base")
-    base = files.read_stored(spark, f"{work}/base")
-    activated = _run(spark, st.activated_arms_stream(st.read_event_stream(spark, source_dir), base), work)
+    base = files.store_and_reload(st.activation_base(tables["raw_users"], tables["raw_experiments"]),
+                                  f"{work}/base")
+    activated = _run(spark, st.activated_arms_stream(event_stream(spark, source_dir), base), work)
     return st.activation_monitor_view(base, activated)

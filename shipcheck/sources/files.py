@@ -112,8 +112,19 @@ def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A stored table; with ``schema`` it also reads an empty (file-less) table."""
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+
+
+def store_and_reload(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Stores ``df`` and returns the stored copy, same columns in the same order.
+
+    Reading back with the known schema cuts the lineage and still works when
+    the table is empty and a partitioned write left no data file.
+    """
+    store_table(df, path, partition_by)
+    return read_stored(df.sparkSession, path, df.schema).select(*df.columns)
 
 
 def same_multiset(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -325,3 +325,25 @@ def test_command_line_runs_a_job(spark, sf_tiny, capsys):
     out = fresh_dir("cli")
     main(["scenario_label", sf_tiny, "--output", f"{out}/label"])
     assert spark.read.parquet(f"{out}/label").count() == 1
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark):
+    folder = fresh_dir("empty")
+    for name, schema in schemas.RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", ["model_build", "decision_run", "events_by_date_store", "stream_event_ingest",
+                                 "stream_funnel_daily", "stream_activation_monitor", "quality_report"])
+def test_jobs_run_on_empty_tables(spark, empty_tables, job):
+    from shipcheck.__main__ import jobs
+
+    result = jobs()[job](spark, empty_tables).collect()
+    if job == "quality_report":
+        assert result[0].status == "FAIL" and result[0].fail_count >= 8
+    elif job == "model_build":
+        assert len(result) == 19 and all(r.row_count == 0 for r in result)
+    else:
+        assert result == []
