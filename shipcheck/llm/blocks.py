@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipcheck.session import scratch_path
+
 BLOCK_SCHEMA = "part int, block binary"
 PARTS_PER_PARTITION = 4
 #: Stands for a missing document id, which so comes after all others.
@@ -60,3 +62,10 @@ def document_key(doc_id: Column) -> Column:
 def document_id() -> Column:
     """The id that ``doc`` stands for."""
     return F.nullif(F.col("doc"), F.lit(NO_ID)).alias("doc_id")
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to the shared working folder and read again, so that nothing is computed twice."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
