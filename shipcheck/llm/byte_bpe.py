@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from shipcheck.sources.tables import table_path
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Encodings of so many different pre-tokens are remembered by a task.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 #: Odd factor that carries a step into the high bits of a hash.
 SPREAD = 0x9E3779B97F4A7C15
 
@@ -42,7 +43,8 @@ class Vocabulary:
     def __init__(self, tokens: Iterable[tuple[bytes, int]]):
         pairs = list(tokens)
         n = len(pairs)
-        self.bytes_of = dict((i, token) for token, i in pairs)
+        self.ranks = dict(pairs)
+        self.bytes_of = {i: token for token, i in pairs}
         self.steps = np.zeros(max(1, n // 3), np.int64)
         hashes = np.array([xxhash.xxh3_64_intdigest(token) for token, _ in pairs], np.uint64)
         bucket = (hashes % np.uint64(len(self.steps))).astype(np.int64)
@@ -76,32 +78,28 @@ class Vocabulary:
         return self._merge(pre_token) if whole is None else [whole]
 
     def _merge(self, data: bytes) -> list[int]:
-        n = len(data)
+        rank_of, n = self.ranks.get, len(data)
         ends = list(range(1, n + 1))  # of the part that starts at a byte; 0 once that part is merged away
-        before = list(range(-1, n - 1))
-        heap: list[tuple[int, int, int]] = []
-
-        def offer(start: int) -> None:
-            middle = ends[start]
-            if middle < n and (rank := self.find(data[start:ends[middle]])) is not None:
-                heapq.heappush(heap, (rank, start, ends[middle]))
-
-        for i in range(n - 1):
-            offer(i)
+        before = list(range(-1, n))
+        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(data[i:i + 2])) is not None]
+        heapq.heapify(heap)
         while heap:
             _, start, end = heapq.heappop(heap)
             middle = ends[start]
             if not middle or middle >= end or ends[middle] != end:
                 continue  # one of the two parts has grown meanwhile
             ends[start], ends[middle] = end, 0
+            neighbours = [(before[start], end)] if start else []
             if end < n:
                 before[end] = start
-                offer(start)
-            if start:
-                offer(before[start])
+                neighbours.append((start, ends[end]))
+            for first, last in neighbours:
+                rank = rank_of(data[first:last])
+                if rank is not None:
+                    heapq.heappush(heap, (rank, first, last))
         ids, start = [], 0
         while start < n:
-            ids.append(self.find(data[start:ends[start]]))
+            ids.append(self.ranks[data[start:ends[start]]])
             start = ends[start]
         return ids
 
@@ -126,7 +124,7 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 def _encoder(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         pre_tokens = regex.compile(SPLIT)
         words = vocabulary.value
         for batch in batches:
@@ -136,11 +134,10 @@ def _encoder(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 if len(known) > REMEMBERED:
                     known.clear()
                 for part in set(parts).difference(known):
-                    known[part] = words.encode(part.encode())
-                own = [i for part in parts for i in known[part]]
-                ids.append(np.array(own, np.int32))
-                ends.append(ends[-1] + len(own))
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids or [[]]), pa.int32()))
+                    known[part] = array("i", words.encode(part.encode())).tobytes()
+                ids.append(b"".join(map(known.__getitem__, parts)))
+                ends.append(ends[-1] + len(ids[-1]) // 4)
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], tokens], ["doc_id", "ids"])
     return encode
 
@@ -163,7 +160,7 @@ def decode_ids(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Colu
 
     def decode(column: pa.Array) -> pa.Array:
         token = shared.value.bytes_of.__getitem__
-        return pa.array([b"".join(map(token, row.as_py() or ())) for row in column], pa.binary())
+        return pa.array([b"".join(map(token, row.values.to_numpy().tolist() if row.is_valid else ())) for row in column], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
 
