@@ -45,14 +45,15 @@ def from_blocks(table: pa.Table, width: int) -> list[np.ndarray]:
     return list(np.frombuffer(joined, np.int64).reshape(-1, width).T.copy())
 
 
-def keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Documents as ``doc``, ``digest`` and ``text``, none of them null.
+def keyed_texts(documents: DataFrame, id_column: str, text_column: str, whole_rows: bool = False) -> DataFrame:
+    """Documents as ``doc``, ``digest`` and ``text``, none of them null, and the given ``row`` if wanted.
 
     ``digest`` tells apart rows that share an id but not the text.
     """
     text = F.coalesce(documents[text_column].cast("string"), F.lit(""))
+    row = [F.struct(*(documents[c] for c in documents.columns if c != text_column)).alias("row")] if whole_rows else []
     return documents.select(document_key(documents[id_column]).alias("doc"),
-                            F.xxhash64(text).alias("digest"), text.alias("text"))
+                            F.xxhash64(text).alias("digest"), text.alias("text"), *row)
 
 
 def document_key(doc_id: Column) -> Column:

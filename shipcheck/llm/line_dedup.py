@@ -128,19 +128,21 @@ def _cut(text: pa.Array, drop: pa.Array, keep_one: pa.Array) -> pa.Array:
 
 
 def remove_repeated_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool = False,
-                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                          id_column: str = "doc_id", text_column: str = "text", whole_rows: bool = False) -> DataFrame:
     """Drop the lines that at least ``min_documents`` (two or more) documents have.
 
     Lines are compared without outer white space and without the case of A-Z;
     blank lines always stay.  With ``keep_first``, the first such line of the
     document with the smallest id stays too.  Returns ``doc_id``, ``text``,
-    ``n_lines`` (before) and ``n_dropped`` for every row.
+    ``n_lines`` (before) and ``n_dropped`` for every row, or with ``whole_rows``
+    the columns of ``documents``, with what is left as the text.
 
     A null text is one empty line.  Rows with the same id count as one document,
     and so do all rows without id, which come last.
     """
     spark = documents.sparkSession
-    texts = keyed_texts(documents, id_column, text_column)
+    rows = keyed_texts(documents, id_column, text_column, whole_rows)
+    texts = rows.select("doc", "digest", "text")
     wanted = BITS_PER_DOCUMENT * max(1, documents.count())
     bits = min(MOST_BITS, max(LEAST_BITS, 1 << (wanted - 1).bit_length()))
     merged = (texts.select("text").mapInArrow(_fill_filters(bits), "segment int, once binary, twice binary")
@@ -157,8 +159,10 @@ def remove_repeated_lines(documents: DataFrame, min_documents: int = 10, keep_fi
     drop = (suspects.join(repeated, ["key", "other"]).groupBy("doc", "digest")
             .agg(F.collect_set("key").alias("drop"), F.collect_set(one).alias("keep_one")))
     cut = F.arrow_udf(_cut, "text string, n_lines bigint, n_dropped bigint")
-    return (texts.join(drop.hint("shuffle_hash"), ["doc", "digest"], "left")
-            .select(document_id(), cut("text", "drop", "keep_one").alias("cut")).select("doc_id", "cut.*"))
+    result = rows.join(drop.hint("shuffle_hash"), ["doc", "digest"], "left").withColumn("cut", cut("text", "drop", "keep_one"))
+    if whole_rows:
+        return result.select(*(F.col("cut.text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in documents.columns))
+    return result.select(document_id(), "cut.*")
 
 
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,6 +44,10 @@ def test_equals_brute_force(spark, least, keep_first):
     expected = by_brute_force(rows, least, keep_first)
     assert sum(row[3] for row in expected) > 50
     assert sorted((tuple(row) for row in result.collect()), key=str) == expected
+    whole = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), least, keep_first, whole_rows=True)
+    assert whole.columns == ["text", "doc_id", "doc", "score"]
+    assert sorted((row.doc_id, row.text) for row in whole.dropna(subset="doc_id").collect()) == sorted(
+        row[:2] for row in expected if row[0] is not None)
 
 
 def test_empty_table(spark):
