@@ -6,8 +6,10 @@ Spark has no ``erf``, so the upper normal tail uses Marsaglia's series
     Phi(z) = 1/2 + phi(z) * (z + z^3/3 + z^5/(3*5) + ...)
 
 folded in Horner form with ``aggregate`` over a fixed term count, which stays
-inside whole-stage code generation and needs no Python.  Beyond |z| = 8 the
-tail is returned as 0 or 1.
+inside whole-stage code generation and needs no Python.  Beyond |z| = 3, where
+the difference from 1/2 loses digits, the tail is Laplace's continued fraction:
+
+    phi(z) / (z + 1/(z + 2/(z + 3/(z + ...))))
 """
 
 from __future__ import annotations
@@ -36,10 +38,13 @@ def upper_normal_tail(z: Column) -> Column:
         F.lit(1.0).cast("double"),
         lambda acc, k: F.lit(1.0) + acc * zz / (k * 2 + 1),
     )
+    far = F.abs(z)
+    fraction = F.aggregate(F.sequence(F.lit(_SERIES_TERMS), F.lit(1), F.lit(-1)), far, lambda acc, k: far + k / acc)
+    far_tail = F.exp(-zz / 2) * F.lit(_INV_SQRT_2PI) / fraction
     series_tail = F.lit(0.5) - F.exp(-zz / 2) * F.lit(_INV_SQRT_2PI) * z * horner
     return (F.when(z.isNull(), F.lit(None).cast("double"))
-            .when(z > 8, F.lit(0.0))
-            .when(z < -8, F.lit(1.0))
+            .when(z > 3, far_tail)
+            .when(z < -3, F.lit(1.0) - far_tail)
             .otherwise(series_tail))
 
 

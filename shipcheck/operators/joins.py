@@ -44,7 +44,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     ``lookup`` must hold at most one row per key; ``how`` is inner, left,
     left_semi or left_anti.  NULL keys match nothing, as in the plain join.
     """
-    hot = F.broadcast(hot_keys(facts, key, hot_rows))
+    hot = hot_keys(facts, key, hot_rows)
     fact_cols = facts.columns
     bucket = F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]), F.col("_buckets")).cast("int"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipcheck.functions.stats import ratio, round6
+from shipcheck.operators.joins import lookup_join
 from shipcheck.operators.user_models import FUNNEL_STEPS, flag
 
 EXPERIMENT_KEYS = ["scenario", "experiment_name"]
@@ -187,28 +188,29 @@ def funnel_rates(users: DataFrame, events: DataFrame) -> DataFrame:
     """Onboarding funnel per weekly signup cohort.
 
     Each distinct user counts in their earliest signup week.  Starters and
-    completers are users with the step; routines are distinct event ids.
-    Distinct ids are counted per user before the join, so the event log is
-    reduced to one row per user; since distinct users never share an event
-    id, the per-user counts add up to the week's distinct count.
+    completers are users with the step; routines are distinct event ids, so an
+    id that two users of a week share counts once.
     """
     cohort = (users.where(F.col("user_id").isNotNull() & F.col("signup_week").isNotNull())
               .groupBy("user_id").agg(F.min("signup_week").alias("signup_week")))
     name = F.col("event_name")
-    wanted = ("onboarding_start", "onboarding_complete", "create_routine", "complete_routine")
-    per_user = (events.where(name.isin(*wanted) & F.col("user_id").isNotNull())
+    per_user = (events.where(name.isin("onboarding_start", "onboarding_complete") & F.col("user_id").isNotNull())
                 .groupBy("user_id")
                 .agg(F.max(flag(name == "onboarding_start")).alias("started"),
-                     F.max(flag(name == "onboarding_complete")).alias("completed"),
-                     F.count_distinct(F.when(name == "create_routine", F.col("event_id"))).alias("created"),
-                     F.count_distinct(F.when(name == "complete_routine", F.col("event_id"))).alias("done")))
-    joined = cohort.join(per_user, "user_id", "left")
-    return (joined.groupBy("signup_week")
+                     F.max(flag(name == "onboarding_complete")).alias("completed")))
+    routines = (events.where(name.isin("create_routine", "complete_routine")
+                             & F.col("user_id").isNotNull() & F.col("event_id").isNotNull())
+                .select("user_id", "event_name", "event_id").distinct())
+    per_week = (lookup_join(routines, cohort, "user_id").groupBy("signup_week", "event_name", "event_id").agg(F.lit(1).alias("one"))
+                .groupBy("signup_week").agg(F.count_if(name == "create_routine").alias("created_routines"),
+                                            F.count_if(name == "complete_routine").alias("completed_routines")))
+    zero = F.lit(0).cast("long")
+    return (cohort.join(per_user, "user_id", "left").groupBy("signup_week")
             .agg(F.count(F.lit(1)).alias("signups"),
                  F.coalesce(F.sum("started"), F.lit(0)).cast("long").alias("starters"),
-                 F.coalesce(F.sum("completed"), F.lit(0)).cast("long").alias("completers"),
-                 F.coalesce(F.sum("created"), F.lit(0)).cast("long").alias("created_routines"),
-                 F.coalesce(F.sum("done"), F.lit(0)).cast("long").alias("completed_routines"))
+                 F.coalesce(F.sum("completed"), F.lit(0)).cast("long").alias("completers"))
+            .join(per_week, "signup_week", "left")
+            .withColumns({c: F.coalesce(c, zero) for c in ("created_routines", "completed_routines")})
             .withColumn("onboarding_start_rate", ratio(F.col("starters"), F.col("signups")))
             .withColumn("onboarding_completion_rate", ratio(F.col("completers"), F.col("starters")))
             .withColumn("routine_completion_rate",

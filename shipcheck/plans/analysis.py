@@ -14,7 +14,10 @@ from shipcheck.operators import evidence as ev
 from shipcheck.operators import marts, quality, user_models
 from shipcheck.operators.joins import rows_without_parent
 from shipcheck.operators.marts import SEGMENT_DIMENSIONS
+from shipcheck.plans.decisions import quality_document
 from shipcheck.plans.models import ModelGraph
+from shipcheck.session import scratch_path
+from shipcheck.sources import files
 from shipcheck.sources.schemas import RAW_TABLES
 
 USERS_EVENTS = ("raw_users", "raw_events")
@@ -303,9 +306,16 @@ def check_metric_range(spark: SparkSession, source_dir: str) -> DataFrame:
         quality.metric_range("activation_rate", "activated_24h")]).select("check_name", "status", "observed")
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Overall status and counts of all default checks."""
-    return _graph(spark, source_dir).quality_report
+def quality_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Overall status and counts of all default checks.
+
+    Saves the checks as ``quality_checks`` and, with their summary and the time,
+    as the JSON document ``quality_report``.
+    """
+    out = output_dir or scratch_path(spark, "quality-report")
+    checks = files.store_and_reload(_graph(spark, source_dir).quality_checks, f"{out}/quality_checks")
+    files.write_json(quality_document(checks), f"{out}/quality_report")
+    return quality.quality_report(checks)
 
 
 # Default end of the expected event window for the freshness check.

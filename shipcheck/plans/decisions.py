@@ -96,10 +96,13 @@ def experiment_result(spark: SparkSession, source_dir: str) -> DataFrame:
     return _records(stored_graph(spark, source_dir))
 
 
-def decision_memo(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One readable memo per experiment with its gated decision."""
+def decision_memo(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One readable memo per experiment with its gated decision, also written as one document each."""
     graph = stored_graph(spark, source_dir)
-    return reporting.decision_memo(graph.decisions, graph.evidence)
+    out = output_dir or scratch_path(spark, "decision-memos")
+    memos = files.store_and_reload(reporting.decision_memo(graph.decisions, graph.evidence), f"{out}/rows")
+    write_memos(memos, f"{out}/decision_memo")
+    return memos
 
 
 def format_evidence_labels(spark: SparkSession, source_dir: str) -> DataFrame:

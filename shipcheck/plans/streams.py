@@ -27,11 +27,11 @@ def event_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     folder to watch.
     """
     path = table_path(source_dir, "raw_events")
-    listed = require_tables(spark, source_dir, ["raw_events"])["raw_events"].inputFiles()
-    single_file = len(listed) == 1 and listed[0].rstrip("/").endswith("/raw_events.parquet")
-    if single_file:
-        return st.read_event_stream(spark, source_dir, "raw_events*.parquet")
-    return st.read_event_stream(spark, path, "*.parquet")
+    require_tables(spark, source_dir, ["raw_events"])
+    first = spark.read.format("binaryFile").load(path).select("path").first()
+    if first and first.path.endswith("/raw_events.parquet") and not first.path.endswith("/raw_events.parquet/raw_events.parquet"):
+        return st.read_event_stream(spark, source_dir, "raw_events.parquet")
+    return st.read_event_stream(spark, path, "*")
 
 
 def stream_event_ingest(spark: SparkSession, source_dir: str, work_folder: str | None = None) -> DataFrame:

@@ -53,8 +53,9 @@ def build_session(master: str | None = None, app_name: str = "shipcheck",
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stored intermediate tables.
 
-    Reads ``spark.checkpoint.dir``; when unset, uses ``<warehouse>/_shipcheck``
-    and registers it as the checkpoint folder so ``DataFrame.checkpoint`` works.
+    Reads ``spark.checkpoint.dir``, which a cluster must set.  A local session
+    without it uses ``<warehouse>/_shipcheck`` and registers that as the
+    checkpoint folder, so ``DataFrame.checkpoint`` works.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -62,6 +63,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     folder = f"{warehouse}/_shipcheck"
     spark.sparkContext.setCheckpointDir(folder)

@@ -43,7 +43,11 @@ class SchemaMismatchError(ValueError):
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered UTF-8 CSV; replaces whatever ``path`` held."""
+    r"""Headered UTF-8 CSV; replaces whatever ``path`` held.
+
+    NULL is written as ``\N``, and a string like it with one more backslash.
+    """
+    df = df.select(*(F.regexp_replace(c, r"^(\\+N)$", r"\\$1").alias(c) if kind == "string" else c for c, kind in df.dtypes))
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
@@ -65,7 +69,7 @@ def _parse(c, data_type: T.DataType):
     if isinstance(data_type, T.TimestampNTZType):
         return F.to_timestamp_ntz(c, F.lit(TIMESTAMP_FORMAT))
     if isinstance(data_type, T.StringType):
-        return c
+        return F.regexp_replace(c, r"^\\(\\+N)$", "$1")
     return c.cast(data_type)
 
 
