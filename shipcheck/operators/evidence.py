@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipcheck.functions.stats import pooled_ztest, ratio, round6, wald_interval
+from shipcheck.functions.stats import Z_975, pooled_ztest, ratio, round6, wald_interval
 from shipcheck.operators.marts import EXPERIMENT_KEYS, pair_arms, unpivot_dimensions
 
 CONTROL = "A"
@@ -165,6 +165,37 @@ def guardrail_review(evidence: DataFrame, guardrails: Sequence[Guardrail] = GUAR
     return evidence.select(*EXPERIMENT_KEYS, F.inline(records), "guardrail_status")
 
 
+#: The fact table's column that each guardrail averages per arm.
+GUARDRAIL_VALUES = {"d7_revisit": "revisited_d7", "refund_rate": "refunded", "session_activity": "session_count"}
+
+
+def guardrail_intervals(facts: DataFrame, guardrails: Sequence[Guardrail] = GUARDRAILS) -> DataFrame:
+    """95% Wald interval of each guardrail's delta, and whether it settles the status.
+
+    The status is clear if the whole interval lies on one side of the delta at
+    which it turns.
+    """
+    own = {arm: F.col("variant") == arm.upper() for arm in ("a", "b")}
+    measures = [F.count_if(is_own).alias(f"n_{arm}") for arm, is_own in own.items()]
+    for g in guardrails:
+        for arm, is_own in own.items():
+            value = F.when(is_own, F.col(GUARDRAIL_VALUES[g.name]).cast("double"))
+            measures += [F.avg(value).alias(f"{g.metric}_{arm}"), F.var_pop(value).alias(f"{g.metric}_var_{arm}")]
+    arms = (facts.where(F.col("experiment_name").isNotNull()).groupBy(*EXPERIMENT_KEYS).agg(*measures)
+            .where("n_a > 0 and n_b > 0"))
+
+    def record(g: Guardrail) -> Column:
+        half = F.lit(Z_975) * F.sqrt(F.col(f"{g.metric}_var_a") / F.col("n_a") + F.col(f"{g.metric}_var_b") / F.col("n_b"))
+        low, high = _delta(g.metric) - half, _delta(g.metric) + half
+        limit = F.lit(g.threshold) * (F.col(f"{g.metric}_a") if g.relative else F.lit(1.0))
+        passes, warns = (low >= limit, high < limit) if g.direction == "floor" else (high <= limit, low > limit)
+        return F.struct(F.lit(g.name).alias("guardrail"), round6(_delta(g.metric)).alias("delta"), round6(low).alias("ci_low"),
+                        round6(high).alias("ci_high"), round6(limit).alias("limit_delta"), g.status().alias("status"),
+                        F.when(passes, "clear_pass").when(warns, "clear_warn").otherwise("unclear").alias("certainty"))
+
+    return arms.select(*EXPERIMENT_KEYS, F.inline(F.array(*map(record, guardrails))))
+
+
 def suggested_decision(evidence: DataFrame) -> DataFrame:
     return evidence.select(*EXPERIMENT_KEYS, round6(F.col("lift_raw")).alias("absolute_lift"),
                            round6(F.col("p_raw")).alias("p_value"), "guardrail_status",

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipcheck.functions.stats import upper_normal_tail
 from shipcheck.operators.joins import lookup_join
 
 CHECK_COLUMNS = ["check_name", "check_type", "status", "observed"]
@@ -135,6 +136,23 @@ def check_relation(child: DataFrame, parent: DataFrame, child_name: str, parent_
         fail_if_positive(F.col("observed")).alias("status"), "observed")
 
 
+def sample_ratio_test(experiments: DataFrame, alpha: float = 0.001) -> DataFrame:
+    """Chi-square test that each experiment's users split evenly between the arms.
+
+    Users seen in both arms are counted apart and stay out of the test.
+    """
+    in_a, in_b = (F.col("variant") == arm for arm in ("A", "B"))
+    users = (experiments.where(F.col("experiment_name").isNotNull() & F.col("user_id").isNotNull() & (in_a | in_b))
+             .groupBy("scenario", "experiment_name", "user_id").agg(F.bool_or(in_a).alias("a"), F.bool_or(in_b).alias("b")))
+    sizes = (users.groupBy("scenario", "experiment_name")
+             .agg(F.count_if(F.expr("a and not b")).alias("users_a"), F.count_if(F.expr("b and not a")).alias("users_b"),
+                  F.count_if(F.expr("a and b")).alias("users_both")).where("users_a + users_b > 0"))
+    chi = F.pow(F.col("users_a") - F.col("users_b"), 2) / (F.col("users_a") + F.col("users_b"))
+    p = upper_normal_tail(F.sqrt(chi)) * 2  # one degree of freedom: the square of a normal variable
+    return sizes.select("*", F.round(chi, 6).alias("chi_square"), F.round(p, 6).alias("p_value"),
+                        F.when(p < alpha, "WARN").otherwise("PASS").alias("status"))
+
+
 def check_experiment_balance(assignments: DataFrame, low: float = 0.45, high: float = 0.55,
                              treatment: str = "B") -> DataFrame:
     """Per experiment: share of treatment rows among all rows (invalid variants

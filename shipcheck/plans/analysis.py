@@ -200,6 +200,16 @@ def guardrail_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.guardrail_review(_graph(spark, source_dir).evidence)
 
 
+def guardrail_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How certain each guardrail status is, by a 95% interval of its delta."""
+    return ev.guardrail_intervals(_graph(spark, source_dir).int_experiment_user_metrics)
+
+
+def sample_ratio_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each experiment's users really split evenly between the arms."""
+    return quality.sample_ratio_test(_graph(spark, source_dir, ["raw_experiments"]).stg_experiments)
+
+
 def suggested_decision(spark: SparkSession, source_dir: str) -> DataFrame:
     """Evidence-only Ship, Retest or Hold per experiment."""
     return ev.suggested_decision(_graph(spark, source_dir).evidence)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipcheck.functions.stats import upper_normal_tail
-from shipcheck.operators import marts, staging, user_models
+from shipcheck.operators import evidence, marts, quality, staging, user_models
 from shipcheck.plans import analysis, decisions, streams
 from shipcheck.sources import files
 from shipcheck.sources.schemas import RAW_EVENTS, RAW_USERS
@@ -82,3 +82,19 @@ def test_quality_report_and_memos_are_saved(spark, sf_tiny, tmp_path):
     assert len(saved["checks"]) == saved["summary"]["total"] == summary.total_checks and saved["generated_at"]
     memos = decisions.decision_memo(spark, sf_tiny, f"{tmp_path}/memos").count()
     assert memos == sum(name.startswith("memo_id=") for name in os.listdir(tmp_path / "memos/decision_memo"))
+
+
+def test_sample_ratio_counts_users_of_one_arm(spark):
+    rows = [(f"u{i}", "A" if i < 60 else "B") for i in range(100)] + [("u1", "A"), ("x", "A"), ("x", "B"), ("y", "C"), ("z", None)]
+    table = spark.createDataFrame([(None, "test", user, arm) for user, arm in rows], "scenario string, experiment_name string, user_id string, variant string")
+    assert [tuple(row) for row in quality.sample_ratio_test(table).collect()] == [(None, "test", 60, 40, 1, 4.0, 0.0455, "PASS")]
+
+
+def test_guardrail_intervals(spark):
+    # D7 revisits fall from 80 to 20 of 100; refunds stay at none; sessions stay at 2 for everyone.
+    rows = [("s", "test", arm, int(i < seen), 0, 2) for arm, seen in (("A", 80), ("B", 20)) for i in range(100)]
+    table = spark.createDataFrame(rows, "scenario string, experiment_name string, variant string, revisited_d7 int, refunded int, session_count long")
+    found = {row.guardrail: tuple(row)[3:] for row in evidence.guardrail_intervals(table).collect()}
+    assert found == {"d7_revisit": (-0.6, -0.710872, -0.489128, -0.01, "WARN", "clear_warn"),
+                     "refund_rate": (0.0, 0.0, 0.0, 0.01, "PASS", "clear_pass"),
+                     "session_activity": (0.0, 0.0, 0.0, -0.1, "PASS", "clear_pass")}
