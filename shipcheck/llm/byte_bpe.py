@@ -78,25 +78,28 @@ class Vocabulary:
         return self._merge(pre_token) if whole is None else [whole]
 
     def _merge(self, data: bytes) -> list[int]:
-        rank_of, n = self.ranks.get, len(data)
+        rank_of, push, pop, n = self.ranks.get, heapq.heappush, heapq.heappop, len(data)
         ends = list(range(1, n + 1))  # of the part that starts at a byte; 0 once that part is merged away
         before = list(range(-1, n))
         heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(data[i:i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, start, end = heapq.heappop(heap)
+            _, start, end = pop(heap)
             middle = ends[start]
             if not middle or middle >= end or ends[middle] != end:
                 continue  # one of the two parts has grown meanwhile
             ends[start], ends[middle] = end, 0
-            neighbours = [(before[start], end)] if start else []
+            if start:
+                first = before[start]
+                rank = rank_of(data[first:end])
+                if rank is not None:
+                    push(heap, (rank, first, end))
             if end < n:
                 before[end] = start
-                neighbours.append((start, ends[end]))
-            for first, last in neighbours:
-                rank = rank_of(data[first:last])
+                last = ends[end]
+                rank = rank_of(data[start:last])
                 if rank is not None:
-                    heapq.heappush(heap, (rank, first, last))
+                    push(heap, (rank, start, last))
         ids, start = [], 0
         while start < n:
             ids.append(self.ranks[data[start:ends[start]]])
