@@ -19,6 +19,7 @@ from shipcheck.session import scratch_path
 
 BLOCK_SCHEMA = "part int, block binary"
 PARTS_PER_PARTITION = 4
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Stands for a missing document id, which so comes after all others.
 NO_ID = 2**63 - 1
 
@@ -66,7 +67,16 @@ def document_id() -> Column:
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
-    """The same rows, written to the shared working folder and read again, so that nothing is computed twice."""
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """The same rows, written to the shared working folder and read again, so that nothing is computed twice.
+
+    The shuffle files of the write are deleted at its end rather than when the driver next collects garbage.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)

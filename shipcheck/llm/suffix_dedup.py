@@ -3,109 +3,146 @@
 Sorting all suffixes at once would need many times the size of the corpus.  A
 difference cover avoids that: positions at eight of every 57 places, chosen so
 that any two suffixes have a pair of them at the same distance.  These sample
-suffixes are ranked first.  Where no sample suffix near a position has an equal,
-the position starts no repeat, and its suffix need not be sorted.  The others
-are sorted one bucket at a time, a bucket being what one task holds.
+suffixes are sorted first, each with the string around it.  If that string
+occurred before as a whole, so did every string in it.  What stays open are the
+edges of repeated passages, and only their suffixes are sorted one by one.
+
+Both sorts take one bucket of suffixes after another, so that no more than a
+bucket lies on disk at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipcheck.llm.blocks import BLOCK_SCHEMA, document_id, from_blocks, keyed_texts, part_count, to_blocks
-from shipcheck.llm.textarrays import byte_symbols, gram_hashes, groups, prefix_sums, text_bytes
+from shipcheck.llm.blocks import BLOCK_SCHEMA, document_id, from_blocks, keyed_texts, part_count, stored, to_blocks
+from shipcheck.llm.textarrays import byte_symbols, groups, mix, prefix_sums, slice_hashes, text_bytes
 from shipcheck.sources.tables import table_path
 
 #: Every difference modulo the period is one between two members of the cover.
 PERIOD, COVER = 57, np.array([0, 1, 3, 13, 32, 36, 43, 52])
+#: Suffixes are sorted in so many turns.
+BUCKETS = 4
 _BYTES = byte_symbols(b"", fold_case=False)
-_IN_COVER = np.isin(np.arange(PERIOD), COVER)
-
 
-def _suffixes(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per group of texts: the hash of each string of ``length`` bytes, its text's row and its place there."""
-    data, offsets = text_bytes(batch["text"])
-    for first, last in groups(offsets):
-        sizes = np.maximum(np.diff(offsets[first:last + 1]) - length + 1, 0)
-        row = np.repeat(np.arange(first, last), sizes)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        hashes = gram_hashes(prefix_sums(_BYTES[data[offsets[first]:offsets[last]]]), length)
-        yield hashes[offsets[row] - offsets[first] + place], row, place
 
+def _in_bucket(hashes: np.ndarray, bucket: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)) % np.uint64(BUCKETS) == bucket
 
-def _blocks(batch: pa.RecordBatch, hashes: np.ndarray, row: np.ndarray, place: np.ndarray, parts: int) -> pa.RecordBatch:
-    return to_blocks(hashes, [hashes, batch["doc"].to_numpy()[row], batch["digest"].to_numpy()[row], place], parts)
 
+def _sample(length: int, parts: int, bucket: int):
+    """Sample suffixes, by their first bytes, with the stretch that holds all strings around them."""
+    short = length - PERIOD + 1
 
-def _sample(length: int, parts: int):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, row, place in _suffixes(batch, length - PERIOD + 1):
-                own = _IN_COVER[place % PERIOD]
-                yield _blocks(batch, hashes[own], row[own], place[own], parts)
+            data, offsets = text_bytes(batch["text"])
+            doc, digest = batch["doc"].to_numpy(), batch["digest"].to_numpy()
+            for first, last in groups(offsets):
+                sums = prefix_sums(_BYTES[data[offsets[first]:offsets[last]]])
+                sizes = np.diff(offsets[first:last + 1])
+                periods = -(-sizes // PERIOD)
+                row = np.repeat(np.arange(last - first), periods)
+                period = np.arange(len(row)) - np.repeat(np.cumsum(periods) - periods, periods)
+                place, row = (period[:, None] * PERIOD + COVER).ravel(), np.repeat(row, len(COVER))
+                fits = place + short <= sizes[row]
+                place, row = place[fits], row[fits]
+                at = offsets[first + row] - offsets[first]
+                hashes = slice_hashes(sums, at + place, at + place + short)
+                start, end = np.maximum(place - PERIOD + 1, 0), np.minimum(place + length, sizes[row])
+                own = _in_bucket(hashes, bucket) & (end - start >= length)
+                hashes, place, row, at, start, end = (x[own] for x in (hashes, place, row, at, start, end))
+                around = mix(slice_hashes(sums, at + start, at + end) + (place - start).astype(np.uint64))
+                yield to_blocks(hashes, [hashes, around, doc[first + row], digest[first + row], start << 32 | end], parts)
     return sample
 
 
-def _sorted_bucket(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Suffixes of a bucket in order, equal ones by document and place, and whether each equals the one before."""
-    hashes, doc, digest, place = from_blocks(table, 4)
-    order = np.lexsort((place, digest, doc, hashes))
-    hashes = hashes[order]
-    return doc[order], digest[order], place[order], np.append(False, hashes[1:] == hashes[:-1])[:len(order)]
+def _with_equals(hashes: np.ndarray) -> np.ndarray:
+    """Where the hashes stand that occur more than once."""
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    return order[np.append(same, False)[:len(order)] | np.append(False, same)[:len(order)]]
+
+
+def _spans(digest: np.ndarray, span: np.ndarray, **more: np.ndarray) -> pa.Table:
+    return pa.table({"digest": digest, "start": (span >> 32).astype(np.int32), "end": span.astype(np.int32), **more})
 
 
-def _ranked_alike(table: pa.Table) -> pa.Table:
-    doc, digest, place, same = _sorted_bucket(table)
-    same |= np.append(same[1:], False)[:len(same)]
-    return pa.table({"doc": doc[same], "digest": digest[same], "place": place[same]})
+def _compare_samples(table: pa.Table) -> pa.Table:
+    """Stretches that occurred before, and ``open`` ones: alike at the sample suffix, but not around it."""
+    columns = from_blocks(table, 5)
+    some = _with_equals(columns[0])
+    hashes, around, doc, digest, span = (x[some] for x in columns)
+    order = np.lexsort((span, digest, doc, around, hashes))
+    hashes, around, digest, span = (x[order] for x in (hashes, around, digest, span))
+    alike = np.append(False, hashes[1:] == hashes[:-1])[:len(hashes)]
+    known = alike & np.append(False, around[1:] == around[:-1])[:len(hashes)]
+    group = np.cumsum(~alike)
+    is_open = ~known & (np.bincount(group[~known], minlength=1)[group] > 1)
+    return _spans(digest[known | is_open], span[known | is_open], open=is_open[known | is_open])
 
 
-def _sort_open(length: int, parts: int):
-    """Buckets of the suffixes that have a repeated sample suffix within a period."""
+def _covered(spans: pa.Array, starts: np.ndarray, size: int, shorter: int = 0) -> np.ndarray:
+    """Which of ``size`` places lie in the spans of texts that begin at ``starts``; each span ends ``shorter`` earlier."""
+    counts = spans.value_lengths().fill_null(0).to_numpy()
+    values, at = spans.flatten(), np.repeat(starts, counts)
+    change = np.bincount(at + values.field("start").to_numpy(), minlength=size + 1)
+    change -= np.bincount(at + values.field("end").to_numpy() - shorter, minlength=size + 1)
+    return np.cumsum(change[:size]) > 0
+
+
+def _sort_open(length: int, parts: int, bucket: int):
+    """The strings of open stretches that are not known to have occurred before."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch["places"]
-            for hashes, row, place in _suffixes(batch, length):
-                if not len(row):
-                    continue
-                starts = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-                near = np.zeros(len(row) + 1, np.int64)
-                for start, end in zip(starts, np.append(starts[1:], len(row)), strict=True):
-                    at = places[int(row[start])].values.to_numpy()
-                    np.add.at(near, start + np.clip(at - PERIOD + 1, 0, end - start), 1)
-                    np.add.at(near, start + np.clip(at + 1, 0, end - start), -1)
-                own = np.cumsum(near[:-1]) > 0
-                yield _blocks(batch, hashes[own], row[own], place[own], parts)
+            data, offsets = text_bytes(batch["text"])
+            doc, digest = batch["doc"].to_numpy(), batch["digest"].to_numpy()
+            for first, last in groups(offsets):
+                own_bytes, starts = data[offsets[first]:offsets[last]], offsets[first:last] - offsets[first]
+                is_open, known = (_covered(batch[c].slice(first, last - first), starts, len(own_bytes), length - 1) for c in ("open", "known"))
+                at = np.flatnonzero(is_open & ~known)
+                hashes = slice_hashes(prefix_sums(_BYTES[own_bytes]), at, at + length)
+                own = _in_bucket(hashes, bucket)
+                hashes, at = hashes[own], at[own]
+                row = np.searchsorted(starts, at, "right") - 1
+                place = at - starts[row]
+                yield to_blocks(hashes, [hashes, doc[first + row], digest[first + row], place << 32 | place + length], parts)
     return sort
 
 
 def _occurred_before(table: pa.Table) -> pa.Table:
-    """Places whose strings occurred before."""
-    doc, digest, place, same = _sorted_bucket(table)
-    return pa.table({"doc": doc[same], "digest": digest[same], "place": place[same]})
+    columns = from_blocks(table, 4)
+    some = _with_equals(columns[0])
+    hashes, doc, digest, span = (x[some] for x in columns)
+    order = np.lexsort((span, digest, doc, hashes))
+    before = order[1:][np.diff(hashes[order]) == 0]
+    return _spans(digest[before], span[before])
+
+
+def _by_bucket(texts: DataFrame, send: Callable, length: int, compare: Callable, schema: str) -> DataFrame:
+    parts = part_count(texts.sparkSession)
+    return reduce(DataFrame.unionAll, [
+        stored(texts.mapInArrow(send(length, parts, bucket), BLOCK_SCHEMA).groupBy("part").applyInArrow(compare, schema), "suffixes")
+        for bucket in range(BUCKETS)])
 
 
 def _cut(length: int):
-    def cut(text: pa.Array, places: pa.Array) -> pa.Array:
-        kept, sizes, removed, spans = [], [], [], []
-        for value, own in zip(text, places, strict=True):
+    def cut(text: pa.Array, spans: pa.Array, copy: pa.Array) -> pa.Array:
+        kept, sizes, removed, runs = [], [], [], []
+        for i, (value, is_copy) in enumerate(zip(text, copy.to_pylist(), strict=True)):
             data = np.frombuffer(value.as_buffer(), np.uint8)
-            stays = np.ones(len(data), bool)
-            if own.is_valid:
-                change = np.zeros(len(data) + 1, np.int64)
-                np.add.at(change, own.values.to_numpy(), 1)
-                np.add.at(change, own.values.to_numpy() + length, -1)
-                stays = np.cumsum(change[:-1]) == 0
+            goes = np.full(len(data), len(data) >= length) if is_copy else _covered(spans.slice(i, 1), np.zeros(1, np.int64), len(data))
             sizes.append(len(data))
-            removed.append(int((~stays).sum()))
-            spans.append(int((~stays & np.append(True, stays[:-1])[:len(stays)]).sum()))
-            kept.append(data[stays].tobytes())
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
+            removed.append(int(goes.sum()))
+            runs.append(int((goes & ~np.append(False, goes[:-1])[:len(goes)]).sum()))
+            kept.append(data[~goes].tobytes())
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs))],
                                           ["kept", "n_bytes", "n_removed", "n_spans"])
     return F.arrow_udf(cut, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
@@ -122,17 +159,19 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100, id_column: st
     and get equal results; of rows that share only the id, one counts as earlier.
     ``length`` is at least 64.
     """
-    parts = part_count(documents.sparkSession)
     rows = keyed_texts(documents, id_column, text_column)
-    texts = rows.dropDuplicates(["doc", "digest"])
-    places = "doc bigint, digest bigint, place bigint"
-    alike = (texts.mapInArrow(_sample(length, parts), BLOCK_SCHEMA).groupBy("part").applyInArrow(_ranked_alike, places)
-             .groupBy("doc", "digest").agg(F.collect_list("place").alias("places")))
-    before = (texts.join(alike.hint("shuffle_hash"), ["doc", "digest"]).mapInArrow(_sort_open(length, parts), BLOCK_SCHEMA)
-              .groupBy("part").applyInArrow(_occurred_before, places)
-              .groupBy("doc", "digest").agg(F.collect_list("place").alias("places")))
-    return (rows.join(before.hint("shuffle_hash"), ["doc", "digest"], "left")
-            .select(document_id(), _cut(length)("text", "places").alias("cut")).select("doc_id", "cut.*"))
+    texts = stored(rows.groupBy("digest").agg(F.min("doc").alias("doc"), F.any_value("text").alias("text")), "texts")
+    span = F.struct("start", "end")
+    samples = _by_bucket(texts, _sample, length, _compare_samples, "digest bigint, start int, end int, open boolean")
+    near = samples.groupBy("digest").agg(F.collect_list(F.when(F.col("open"), span)).alias("open"),
+                                         F.collect_list(F.when(~F.col("open"), span)).alias("known"))
+    edges = stored(texts.join(near.where(F.size("open") > 0), "digest"), "edges")
+    found = _by_bucket(edges, _sort_open, length, _occurred_before, "digest bigint, start int, end int")
+    known = samples.where(~F.col("open")).drop("open").unionAll(found)
+    spans = known.groupBy("digest").agg(F.collect_list(span).alias("spans"))
+    first = texts.select("digest", F.col("doc").alias("first")).join(spans, "digest", "left")
+    return (rows.join(first, "digest")
+            .select(document_id(), _cut(length)("text", "spans", F.col("doc") != F.col("first")).alias("cut")).select("doc_id", "cut.*"))
 
 
 def suffix_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
