@@ -7,7 +7,8 @@ Texts that share one of 20 sketches are compared, by alignment.
 
 Texts that share a sketch are not compared each with each.  The one that shares
 most sketches over all is the likely original; the others are compared with it,
-and those that differ from it elect another one among themselves.
+and those that differ from it elect others among themselves, twice as many each
+time, until every text has found a near copy or was compared with all that are left.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipcheck.llm.blocks import document_id, keyed_texts, stored
@@ -28,8 +29,6 @@ from shipcheck.sources.tables import table_path
 RUN_WORDS = 5
 #: At a similarity of 0.8, two texts share none of 20 sketches of 3 runs in one case of a million.
 SKETCHES, SKETCH_RUNS = mix(np.arange(101, 121, dtype=np.uint64)) | np.uint64(1), 3
-#: How often the texts that share a sketch elect one to be compared with.
-ELECTIONS = 3
 
 
 def _labelled_runs(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -112,17 +111,19 @@ def near_copy_links(texts: DataFrame, least: float) -> DataFrame:
     chosen = texts.groupBy("digest").agg(F.min("doc").alias("doc")).join(weight.select("digest"), "digest")
     runs = stored(texts.join(chosen, ["doc", "digest"], "left_semi").dropDuplicates(["doc", "digest"])
                   .select("digest", "text").mapInArrow(_sequences, "digest bigint, runs binary"), "runs")
-    links = None
-    for _ in range(ELECTIONS):
-        elected = members.groupBy("key").agg(F.max(F.struct("weight", "digest"))["digest"].alias("other"))
-        members = members.join(elected, "key").where(F.col("digest") != F.col("other"))
-        pairs = members.select("digest", "other").distinct()
-        found = stored(pairs.join(runs, "digest").join(runs.toDF("other", "other_runs"), "other")
+    links, count = None, 1
+    while links is None or not members.isEmpty():
+        order = Window.partitionBy("key").orderBy(F.desc("weight"), F.desc("digest"))
+        elected = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+                   .select("key", F.col("digest").alias("other"), F.col("weight").alias("other_weight")))
+        compared = members.join(elected, "key").where(F.struct("weight", "digest") < F.struct("other_weight", "other"))
+        found = stored(compared.select("digest", "other").distinct()
+                       .join(runs, "digest").join(runs.toDF("other", "other_runs"), "other")
                        .mapInArrow(_verify(least), "digest bigint, other bigint"), "near-copies")
         links = found if links is None else links.unionAll(found)
-        members = stored(members.join(found, ["digest", "other"], "left_anti").select("key", "digest", "weight"), "members")
-        if members.isEmpty():
-            break
+        done = (compared.join(found, ["digest", "other"], "left_semi").select("key", "digest")
+                .unionAll(elected.select("key", F.col("other").alias("digest"))))
+        members, count = stored(members.join(done, ["key", "digest"], "left_anti"), "members"), 2 * count
     return links
 
 
