@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipcheck.functions.stats import Z_975, pooled_ztest, ratio, round6, wald_interval
@@ -317,10 +317,75 @@ def segment_rollout(segments: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
     Advisory only: it never changes the experiment decision.
     """
-    z, p = pooled_ztest(F.col("activated_a"), F.col("users_a"), F.col("activated_b"), F.col("users_b"))
-    advice = (F.when(F.col("absolute_lift") <= 0, F.lit("follow_up"))
-              .when(p < alpha, F.lit("include"))
-              .otherwise(F.lit("caution")))
+    z, p = _segment_test()
     return segments.select(*EXPERIMENT_KEYS, "dimension", "segment",
                            round6(z).alias("segment_z"), round6(p).alias("segment_p"),
-                           advice.alias("advice"))
+                           _rollout_advice(p, alpha).alias("advice"))
+
+
+def segment_rollout_adjusted(segments: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """The same advice after Holm's correction for testing many segments of an experiment.
+
+    The i-th smallest of m p-values counts (m - i + 1)-fold, and never less than
+    a smaller one.  Segments without p-value take no part.
+    """
+    own = Window.partitionBy(*EXPERIMENT_KEYS)
+    ascending = own.orderBy(F.col("p").asc_nulls_last())
+    tests = segments.withColumn("p", _segment_test()[1])
+    left = F.count("p").over(own) - F.row_number().over(ascending) + 1
+    tests = tests.withColumn("scaled", F.when(F.col("p").isNotNull(), F.least(F.lit(1.0), left * F.col("p"))))
+    highest = F.max("scaled").over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    tests = tests.withColumn("adjusted", F.when(F.col("p").isNotNull(), highest))
+    return tests.select(*EXPERIMENT_KEYS, "dimension", "segment", round6(F.col("p")).alias("segment_p"),
+                        round6(F.col("adjusted")).alias("adjusted_p"), _rollout_advice(F.col("adjusted"), alpha).alias("advice"))
+
+
+def _segment_test() -> tuple[Column, Column]:
+    return pooled_ztest(F.col("activated_a"), F.col("users_a"), F.col("activated_b"), F.col("users_b"))
+
+
+def _rollout_advice(p: Column, alpha: float) -> Column:
+    return (F.when(F.col("absolute_lift") <= 0, F.lit("follow_up"))
+            .when(p < alpha, F.lit("include"))
+            .otherwise(F.lit("caution")))
+
+
+#: Normal quantiles of a one-sided test at level 0.05 and of a power of 0.8.
+Z_LEVEL, Z_POWER = 1.644853626951472, 0.841621233572914
+
+
+def power_analysis(ab_test: DataFrame) -> DataFrame:
+    """The smallest activation lift that an experiment of this size would detect, and
+    the users per arm that its observed lift would need."""
+    k = Z_LEVEL + Z_POWER
+    rate_a, rate_b, lift = F.col("rate_a"), F.col("rate_b"), F.col("absolute_lift")
+    spread_a, spread_b = rate_a * (1 - rate_a), rate_b * (1 - rate_b)
+    detectable = F.when((rate_a > 0) & (rate_a < 1), k * F.sqrt(spread_a * (1 / F.col("users_a") + 1 / F.col("users_b"))))
+    needed = F.when(lift > 0, k * k * (spread_a + spread_b) / (lift * lift))
+    return ab_test.select(*EXPERIMENT_KEYS, "users_a", "users_b", "rate_a", "absolute_lift",
+                          detectable.alias("minimum_detectable_lift"), needed.alias("users_needed_per_arm"))
+
+
+def sequential_lift_monitor(activation: DataFrame, prior_variance: float = 0.0025, alpha: float = ALPHA) -> DataFrame:
+    """Activation lift by signup day, with a p-value that holds at every look.
+
+    It is the running minimum of the inverse likelihood ratio of a normal lift
+    with ``prior_variance`` against no lift (mixture sequential test).
+    """
+    in_a, in_b = (F.col("variant") == arm for arm in (CONTROL, TREATMENT))
+    daily = (activation.where(F.col("experiment_name").isNotNull() & F.col("signup_date").isNotNull() & (in_a | in_b))
+             .groupBy(*EXPERIMENT_KEYS, F.col("signup_date").alias("look_date"))
+             .agg(F.count_if(in_a).alias("users_a"), F.count_if(in_a & (F.col("activated_24h") == 1)).alias("activated_a"),
+                  F.count_if(in_b).alias("users_b"), F.count_if(in_b & (F.col("activated_24h") == 1)).alias("activated_b")))
+    so_far = (Window.partitionBy(*EXPERIMENT_KEYS).orderBy("look_date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counts = ("users_a", "activated_a", "users_b", "activated_b")
+    looks = daily.withColumns({c: F.sum(c).over(so_far) for c in counts}).where("users_a > 0 and users_b > 0")
+    n_a, x_a, n_b, x_b = (F.col(c) for c in counts)
+    pooled = (x_a + x_b) / (n_a + n_b)
+    looks = looks.withColumns({"d": x_b / n_b - x_a / n_a, "v": pooled * (1 - pooled) * (1 / n_a + 1 / n_b)})
+    d, v, t = F.col("d"), F.col("v"), F.lit(prior_variance)
+    inverse = F.when(v > 0, F.sqrt((v + t) / v) * F.exp(-t * d * d / (2 * v * (v + t)))).otherwise(1.0)
+    looks = looks.withColumn("inverse", inverse).withColumn("p", F.least(F.lit(1.0), F.min("inverse").over(so_far)))
+    return looks.select(*EXPERIMENT_KEYS, "look_date", *counts, round6(d).alias("absolute_lift"),
+                        round6(F.col("p")).alias("always_valid_p"), (F.col("p") < alpha).alias("significant"))

@@ -232,6 +232,21 @@ def segment_rollout(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.segment_rollout(segments)
 
 
+def segment_rollout_adjusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rollout advice per segment that allows for testing many segments at once."""
+    return ev.segment_rollout_adjusted(segment_diagnostics(spark, source_dir))
+
+
+def power_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which lift each experiment could detect, and how many users its own lift would need."""
+    return ev.power_analysis(activation_ab_test(spark, source_dir))
+
+
+def sequential_lift_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each experiment's lift day by day, with a p-value that may be read every day."""
+    return ev.sequential_lift_monitor(_graph(spark, source_dir, ACTIVATION_INPUTS).int_user_activation)
+
+
 def cohort_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activation lift and D7 delta per weekly signup cohort."""
     return ev.cohort_diagnostics(_graph(spark, source_dir).int_experiment_user_metrics)

@@ -21,6 +21,8 @@ from shipcheck.plans.models import ModelGraph
 from shipcheck.plans.storage import build_and_store_models
 from shipcheck.session import scratch_path
 from shipcheck.sources import files
+from shipcheck.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from shipcheck.sources.tables import table_path
 
 # Stored in order: the shared event facts, the activation rows (read by the
 # quality checks) and the fact table, which is built from the stored facts.
@@ -162,3 +164,20 @@ def decision_run(spark: SparkSession, source_dir: str, output_dir: str | None =
     stored = files.store_and_reload(decisions, f"{out}/decisions")
     write_memos(reporting.decision_memo(stored, evidence), f"{out}/decision_memo")
     return stored.select(*EXPERIMENT_KEYS, "quality_status", "suggested_decision", "decision")
+
+
+def csv_decision_run(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``decision_run`` from raw tables delivered as CSV, one file or folder per table.
+
+    Columns are matched by header name.  The tables are stored as Parquet first,
+    so that the text is parsed once.  Returns each decision with the arm counts.
+    """
+    out = output_dir or scratch_path(spark, "csv-decision-run")
+    for name, table in files.read_csv_tables(spark, csv_dir, {t: RAW_SCHEMAS[t] for t in RAW_TABLES}).items():
+        files.store_table(table, table_path(f"{out}/raw", name))
+    decided = decision_run(spark, f"{out}/raw", out)
+    arms = files.read_stored(spark, f"{out}/evidence").withColumnsRenamed(
+        {"activated_users_a": "activated_a", "activated_users_b": "activated_b"})
+    counts = ["users_a", "activated_a", "users_b", "activated_b"]
+    return _null_safe_left(decided, arms, counts).select(
+        *EXPERIMENT_KEYS, *counts, "quality_status", "suggested_decision", "decision")

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipcheck.functions.stats import upper_normal_tail
-from shipcheck.operators import evidence, marts, quality, staging, user_models
+from shipcheck.operators import evidence, marts, quality, reporting, staging, user_models
 from shipcheck.plans import analysis, decisions, streams
 from shipcheck.sources import files
 from shipcheck.sources.schemas import RAW_EVENTS, RAW_USERS
+from shipcheck.sources.tables import require_tables
 
 MONDAY = dt.datetime(2026, 1, 5, 9)
 
@@ -98,3 +99,58 @@ def test_guardrail_intervals(spark):
     assert found == {"d7_revisit": (-0.6, -0.710872, -0.489128, -0.01, "WARN", "clear_warn"),
                      "refund_rate": (0.0, 0.0, 0.0, 0.01, "PASS", "clear_pass"),
                      "session_activity": (0.0, 0.0, 0.0, -0.1, "PASS", "clear_pass")}
+
+
+def test_holm_correction_of_segments(spark):
+    # In ascending order w counts 4-fold, x and y 3-fold; z has equal arms and p = 0.5.
+    rows = [("s", "test", "d", name, 50, 100, b, 100, (b - 50) / 100) for name, b in (("x", 65), ("y", 65), ("z", 50), ("w", 80))]
+    rows += [("s", "test", "d", "none", 0, 10, 0, 10, 0.0), ("s", "other", "d", "x", 50, 100, 65, 100, 0.15)]
+    table = spark.createDataFrame(rows, "scenario string, experiment_name string, dimension string, segment string, activated_a long, "
+                                        "users_a long, activated_b long, users_b long, absolute_lift double")
+    found = {(row.experiment_name, row.segment): tuple(row)[4:] for row in evidence.segment_rollout_adjusted(table).collect()}
+    p = math.erfc(0.15 / math.sqrt(0.575 * 0.425 * 0.02) / math.sqrt(2)) / 2
+    assert found["other", "x"] == (pytest.approx(p, abs=1e-6), found["other", "x"][0], "include")
+    assert found["test", "x"] == found["test", "y"] == (found["other", "x"][0], pytest.approx(3 * p, abs=1e-6), "include")
+    assert found["test", "z"] == (0.5, 0.5, "follow_up") and found["test", "none"] == (None, None, "follow_up")
+
+
+def test_power_analysis(spark):
+    columns = "scenario string, experiment_name string, users_a long, users_b long, rate_a double, rate_b double, absolute_lift double"
+    rows = [(None, "up", 200, 200, 0.5, 0.6, 0.1), (None, "down", 800, 800, 0.5, 0.4, -0.1), (None, "none", 10, 10, 0.0, 0.5, 0.5)]
+    found = {row.experiment_name: tuple(row)[6:] for row in evidence.power_analysis(spark.createDataFrame(rows, columns)).collect()}
+    k = 2.486474860524386
+    assert found["up"] == pytest.approx((k * 0.05, k * k * 49))
+    assert found["down"] == (pytest.approx(k * 0.025), None)
+    assert found["none"] == (None, pytest.approx(k * k))
+
+
+def test_sequential_monitor(spark):
+    day = [dt.date(2026, 1, i) for i in range(1, 5)]
+    rows = [(None, "test", "A", day[0], 0)] * 100 + [(None, "test", "B", day[1], int(i < 50)) for i in range(100)]
+    rows += [(None, "test", "A", day[2], 1)] * 50 + [(None, "test", "C", day[3], 1), (None, None, "A", day[3], 1), (None, "test", "A", None, 1)]
+    table = spark.createDataFrame(rows, "scenario string, experiment_name string, variant string, signup_date date, activated_24h int")
+    looks = evidence.sequential_lift_monitor(table).orderBy("look_date").collect()
+    v, t, d = 0.25 * 0.75 * 0.02, 0.0025, 0.5
+    p = 1 / (math.sqrt(v / (v + t)) * math.exp(t * d * d / (2 * v * (v + t))))
+    assert [tuple(row)[2:8] for row in looks] == [(day[1], 100, 0, 100, 50, 0.5), (day[2], 150, 50, 100, 50, 0.166667)]
+    assert [row.always_valid_p for row in looks] == [pytest.approx(p, abs=1e-6)] * 2 and all(row.significant for row in looks)
+
+
+def test_measure_changes(spark):
+    schema = "k string, a double, b double"
+    old = spark.createDataFrame([(None, 1.0, None), ("same", 3.0, 0.0), ("gone", 1.0, None)], schema)
+    new = spark.createDataFrame([(None, 2.5, 4.0), ("same", 3.0 + 1e-12, 0.0), ("new", None, 2.0)], schema)
+    found = {tuple(row) for row in reporting.measure_changes(old, new, ["k"], ["a", "b"]).collect()}
+    assert found == {(None, "a", "changed", 1.0, 2.5, 1.5), (None, "b", "changed", None, 4.0, None),
+                     ("gone", "a", "removed", 1.0, None, None), ("gone", "b", "removed", None, None, None),
+                     ("new", "a", "added", None, None, None), ("new", "b", "added", None, 2.0, None)}
+
+
+def test_decisions_from_csv_equal_those_from_parquet(spark, odd_dir, tmp_path):
+    for name, table in require_tables(spark, odd_dir).items():
+        files.write_csv(table.select(*reversed(table.columns)), f"{tmp_path}/csv/{name}")
+    found = decisions.csv_decision_run(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
+    arms = analysis.proportion_ztest(spark, odd_dir).collect()
+    assert {tuple(row)[:6] for row in found.where("users_a is not null").collect()} == {tuple(row)[:6] for row in arms}
+    expected = {tuple(row) for row in analysis.final_decision(spark, odd_dir).collect()}
+    assert {tuple(row) for row in found.select("scenario", "experiment_name", "quality_status", "decision").collect()} == expected
