@@ -33,7 +33,7 @@ ELECTIONS = 3
 
 
 def _labelled_runs(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For every text, the hashes of its runs of words, made different where a run returns."""
+    """For every text, the hashes of its runs of words, made different where a run returns; its first place keeps the plain hash."""
     data, offsets = text_bytes(texts)
     for first, last in groups(offsets):
         words, bounds = hashed_words(data, offsets[first:last + 1], PLAIN_WORDS)
@@ -46,7 +46,7 @@ def _labelled_runs(texts: pa.Array) -> Iterator[np.ndarray]:
                 at = np.arange(len(own))
                 times = np.empty(len(own), np.uint64)
                 times[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-                own = mix(own + times)
+                own = np.where(times > 0, mix(own + times), own)
             yield own
 
 

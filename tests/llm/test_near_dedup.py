@@ -52,6 +52,13 @@ def test_groups(spark):
     assert {row.doc_id: row.group_id for row in found} == expected
 
 
+def test_copy_with_one_line_repeated(spark):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(" ".join(words), 1, None, None), (" ".join(words + words[100:112]), 2, None, None)]
+    found = group_near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {row.doc_id: row.group_id for row in found} == {1: 1, 2: 1}
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = sample_documents(6)
     assert group_near_copies(spark.createDataFrame(rows, SCHEMA)).count() == len(rows)
