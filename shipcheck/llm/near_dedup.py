@@ -7,7 +7,9 @@ Texts that share one of 20 sketches are compared, by alignment.
 
 Texts that share a sketch are not compared each with each.  The one that shares
 most sketches over all is the likely original; the others are compared with it,
-and those that differ from it elect another one among themselves.
+and those that differ from it elect another one among themselves.  After a few
+elections, texts that share a sketch but are not connected yet are searched for
+near copies by their rarest runs, which misses none.
 """
 
 from __future__ import annotations
@@ -22,13 +24,14 @@ from pyspark.sql import functions as F
 
 from shipcheck.llm.blocks import document_id, keyed_texts, stored
 from shipcheck.llm.components import connected_components
+from shipcheck.llm.rare_runs import possible_near_copies
 from shipcheck.llm.textarrays import PLAIN_WORDS, gram_hashes, groups, hashed_words, mix, prefix_sums, text_bytes
 from shipcheck.sources.tables import table_path
 
 RUN_WORDS = 5
 #: At a similarity of 0.8, two texts share none of 20 sketches of 3 runs in one case of a million.
 SKETCHES, SKETCH_RUNS = mix(np.arange(101, 121, dtype=np.uint64)) | np.uint64(1), 3
-#: How often the texts that share a sketch elect one to be compared with.
+#: How often the texts that share a sketch elect one to be compared with, before the search by rarest runs.
 ELECTIONS = 3
 
 
@@ -102,28 +105,37 @@ def _verify(least: float):
     return verify
 
 
-def near_copy_links(texts: DataFrame, least: float) -> DataFrame:
-    """Pairs of different texts, by ``digest``, that are near copies."""
+def near_copy_roots(texts: DataFrame, least: float) -> DataFrame:
+    """The smallest ``digest`` that near copies connect each text with, as ``node`` and ``root``; it has no row itself."""
     keys = stored(texts.mapInArrow(_sketch, "digest bigint, key bigint").distinct(), "sketches")
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = keys.join(shared, "key")
     weight = members.groupBy("digest").agg(F.sum("size").alias("weight"))
-    members = stored(members.select("key", "digest").join(weight, "digest"), "members")
+    members = together = stored(members.select("key", "digest").join(weight, "digest"), "members")
     chosen = texts.groupBy("digest").agg(F.min("doc").alias("doc")).join(weight.select("digest"), "digest")
     runs = stored(texts.join(chosen, ["doc", "digest"], "left_semi").dropDuplicates(["doc", "digest"])
                   .select("digest", "text").mapInArrow(_sequences, "digest bigint, runs binary"), "runs")
+
+    def near_copies(pairs: DataFrame) -> DataFrame:
+        return stored(pairs.join(runs, "digest").join(runs.toDF("other", "other_runs"), "other")
+                      .mapInArrow(_verify(least), "digest bigint, other bigint"), "near-copies")
+
     links = None
     for _ in range(ELECTIONS):
         elected = members.groupBy("key").agg(F.max(F.struct("weight", "digest"))["digest"].alias("other"))
         members = members.join(elected, "key").where(F.col("digest") != F.col("other"))
-        pairs = members.select("digest", "other").distinct()
-        found = stored(pairs.join(runs, "digest").join(runs.toDF("other", "other_runs"), "other")
-                       .mapInArrow(_verify(least), "digest bigint, other bigint"), "near-copies")
+        found = near_copies(members.select("digest", "other").distinct())
         links = found if links is None else links.unionAll(found)
         members = stored(members.join(found, ["digest", "other"], "left_anti").select("key", "digest", "weight"), "members")
         if members.isEmpty():
             break
-    return links
+    roots = connected_components(links)
+    together = together.join(roots.toDF("digest", "root"), "digest", "left").select("key", "digest", F.coalesce("root", "digest").alias("root"))
+    apart = together.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    unsettled = stored(together.join(apart, "key", "left_semi").select("digest", "root").distinct().join(runs, "digest"), "unsettled")
+    if unsettled.isEmpty():
+        return roots
+    return connected_components(roots.unionAll(near_copies(possible_near_copies(unsettled, least))))
 
 
 def group_near_copies(documents: DataFrame, least: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -136,7 +148,7 @@ def group_near_copies(documents: DataFrame, least: float = 0.8, id_column: str =
     grouped with equal texts only.
     """
     texts = keyed_texts(documents, id_column, text_column)
-    roots = connected_components(near_copy_links(texts, least))
+    roots = near_copy_roots(texts, least)
     known = stored(texts.select("doc", "digest"), "documents")
     first = known.groupBy("digest").agg(F.min("doc").alias("first")).join(roots.toDF("digest", "root"), "digest", "left")
     first = first.select("digest", "first", F.coalesce("root", "digest").alias("root"))

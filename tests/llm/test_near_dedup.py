@@ -6,6 +6,7 @@ import numpy as np
 
 from shipcheck.llm.components import connected_components
 from shipcheck.llm.near_dedup import aligned_share, group_near_copies
+from shipcheck.llm.rare_runs import possible_near_copies
 from tests.llm.samples import SCHEMA, sample_documents
 
 
@@ -59,6 +60,30 @@ def test_copy_with_one_line_repeated(spark):
     assert {row.doc_id: row.group_id for row in found} == {1: 1, 2: 1}
 
 
+def test_pairs_within_a_crowd_that_shares_a_long_template(spark):
+    template = [f"t{i}" for i in range(390)]
+    rows = [(" ".join(template + [f"f{family}x{i}" for i in range(10)] + [f"d{family}x{copy}x{i}" for i in range(40)]), 10 * family + copy, None, None)
+            for family in range(40) for copy in range(2)]
+    found = group_near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {row.doc_id: row.group_id for row in found} == {i: i // 10 * 10 for _, i, *_ in rows}
+
+
+def test_rarest_runs_miss_no_pair(spark):
+    rng = np.random.default_rng(5)
+    bases = [rng.integers(0, 1 << 32, n, np.uint32) for n in (30, 41, 90, 200)]
+    texts = []
+    for i in range(160):
+        runs = bases[i % 4].copy()
+        changed = rng.random(len(runs)) < rng.choice([0.02, 0.06, 0.1, 0.15])
+        runs[changed] = rng.integers(0, 1 << 32, changed.sum(), np.uint32)
+        texts.append(runs[:len(runs) - rng.integers(0, len(runs) // 6)])
+    rows = [(i, i // 4 % 9, bytearray(runs.tobytes())) for i, runs in enumerate(texts)]
+    found = possible_near_copies(spark.createDataFrame(rows, "digest bigint, root bigint, runs binary"), 0.8).collect()
+    alike = {(i, j) for i in range(160) for j in range(i + 1, 160) if i // 4 % 9 != j // 4 % 9 and aligned_share(texts[i], texts[j], 0.8) >= 0.8}
+    assert len(alike) > 100 and alike <= {tuple(row) for row in found}
+    assert all(i // 4 % 9 != j // 4 % 9 for i, j in found)
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = sample_documents(6)
     assert group_near_copies(spark.createDataFrame(rows, SCHEMA)).count() == len(rows)
