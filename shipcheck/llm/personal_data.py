@@ -87,15 +87,18 @@ def _find(text: Column, kind: Kind, place: int) -> Column:
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        near = F.substring(piece["gap"], F.greatest(F.length(piece["gap"]) - 39, F.lit(1)), F.lit(40)).rlike(kind.context)
+        before = F.substring(F.concat(state["before"], piece["gap"]), -40, 40)
+        near = before.rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, 0.4).otherwise(0.0)
         found = F.array(F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"),
                                  F.lit(kind.name).alias("kind"), score.alias("score")))
         counts = piece["match"].isNotNull() & kind.confirmed(piece["match"]) & (score >= ENOUGH)
-        return F.struct(end.alias("at"), F.when(counts, F.concat(state["found"], found)).otherwise(state["found"]).alias("found"))
+        return F.struct(end.alias("at"), F.when(counts, F.concat(state["found"], found)).otherwise(state["found"]).alias("found"),
+                        F.substring(F.concat(before, F.coalesce(piece["match"], F.lit(""))), -40, 40).alias("before"))
 
     none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string,score:double>>")
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"), F.lit("").alias("before"))
+    found = F.aggregate(pieces, start, add, lambda state: state["found"])
     return F.when(text.rlike(kind.hint), found).otherwise(none)
 
 

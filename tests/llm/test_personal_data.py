@@ -53,5 +53,12 @@ def test_checksums_and_nearby_words_add_spans(spark):
     assert {r.doc_id: r.kinds for r in found.collect()} == {1: ["iban"], 2: [], 3: ["local_phone"], 4: [], 5: []}
 
 
+def test_one_word_announces_several_numbers(spark):
+    # Numbers made up for the test.
+    rows = [("Tel: 030 1234567 / 030 7654321", 1, None, None), ("Tel: 030 1234567 / 030 7654321" + " and" * 10 + " 030 1112223", 2, None, None)]
+    found = find_personal_data(spark.createDataFrame(rows, SCHEMA)).select("doc_id", F.col("more_spans.start").alias("starts"))
+    assert {r.doc_id: r.starts for r in found.collect()} == {1: [5, 19], 2: [5, 19]}
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
