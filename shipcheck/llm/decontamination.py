@@ -9,7 +9,6 @@ exactly.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -25,7 +24,6 @@ from shipcheck.sources.tables import table_path
 SHINGLE_WORDS = 5
 #: With 64 minima, a piece that holds 0.8 of an item shares none of them in one case of a million.
 MINIMA = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
-SMALLEST_PIECE = 8
 #: Items are sent to the executors in blocks of about so many characters.
 BLOCK_CHARACTERS = 1 << 25
 
@@ -49,8 +47,7 @@ class Items:
             data = np.frombuffer(text.encode(), np.uint8)
             own = np.unique(_shingles(data, np.array([0, len(data)]))[0])
             if len(own):
-                piece = SMALLEST_PIECE << max(0, math.ceil(math.log2(len(own) / SMALLEST_PIECE)))
-                sizes[piece].append(len(self.ids))
+                sizes[1 << (len(own) - 1).bit_length()].append(len(self.ids))
                 self.ids.append(item)
                 self.shingles.append(own)
         self.minima = {}

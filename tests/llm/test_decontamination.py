@@ -40,6 +40,13 @@ def test_equals_brute_force(spark):
     assert sorted((tuple(row) for row in result.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_items_of_five_words_in_a_long_text(spark):
+    items = [(" ".join(f"q{i}x{k}" for k in range(5)), i) for i in range(3000)]
+    text = " ".join(f"{item} " + " ".join(f"so{i}x{k}" for k in range(20)) for item, i in items)
+    found = find_leaks(spark.createDataFrame([(text, 1, None, None)], SCHEMA), spark.createDataFrame(items, ITEMS))
+    assert sorted(row.item_id for row in found.collect()) == list(range(3000))
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame(sample_documents(1), SCHEMA)
     assert find_leaks(documents, spark.createDataFrame([], ITEMS)).count() == 0
