@@ -8,7 +8,7 @@ their size follows ``spark.sql.shuffle.partitions`` like that of any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,21 @@ def to_blocks(key: np.ndarray, columns: Iterable[np.ndarray], parts: int) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), blocks], ["part", "block"])
 
 
+def gathered_blocks(records: Iterable[list[np.ndarray]], parts: int, at_once: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Pack many small sets of records together, by the part that their first column falls into."""
+    waiting, count = [], 0
+    for columns in records:
+        waiting.append([c.view(np.int64) for c in columns])
+        count += len(columns[0])
+        if count >= at_once:
+            joined = [np.concatenate(c) for c in zip(*waiting, strict=True)]
+            yield to_blocks(joined[0], joined, parts)
+            waiting, count = [], 0
+    if count:
+        joined = [np.concatenate(c) for c in zip(*waiting, strict=True)]
+        yield to_blocks(joined[0], joined, parts)
+
+
 def from_blocks(table: pa.Table, width: int) -> list[np.ndarray]:
     """The columns of all records in a part."""
     joined = b"".join(value.as_buffer() for value in table["block"])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipcheck.llm.blocks import BLOCK_SCHEMA, document_id, from_blocks, keyed_texts, part_count, stored, to_blocks
+from shipcheck.llm.blocks import BLOCK_SCHEMA, document_id, from_blocks, gathered_blocks, keyed_texts, stored
 from shipcheck.llm.textarrays import byte_symbols, groups, mix, prefix_sums, slice_hashes, text_bytes
 from shipcheck.sources.tables import table_path
 
@@ -29,6 +29,8 @@ from shipcheck.sources.tables import table_path
 PERIOD, COVER = 57, np.array([0, 1, 3, 13, 32, 36, 43, 52])
 #: Suffixes are sorted in so many turns.
 BUCKETS = 4
+#: So many suffixes of a bucket are sorted together, about.
+PART_SUFFIXES = 1 << 18
 _BYTES = byte_symbols(b"", fold_case=False)
 
 
@@ -36,11 +38,11 @@ def _in_bucket(hashes: np.ndarray, bucket: int) -> np.ndarray:
     return (hashes >> np.uint64(32)) % np.uint64(BUCKETS) == bucket
 
 
-def _sample(length: int, parts: int, bucket: int):
+def _sample(length: int, bucket: int):
     """Sample suffixes, by their first bytes, with the stretch that holds all strings around them."""
     short = length - PERIOD + 1
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             doc, digest = batch["doc"].to_numpy(), batch["digest"].to_numpy()
@@ -59,7 +61,7 @@ def _sample(length: int, parts: int, bucket: int):
                 own = _in_bucket(hashes, bucket) & (end - start >= length)
                 hashes, place, row, at, start, end = (x[own] for x in (hashes, place, row, at, start, end))
                 around = mix(slice_hashes(sums, at + start, at + end) + (place - start).astype(np.uint64))
-                yield to_blocks(hashes, [hashes, around, doc[first + row], digest[first + row], start << 32 | end], parts)
+                yield [hashes, around, doc[first + row], digest[first + row], start << 32 | end]
     return sample
 
 
@@ -97,9 +99,9 @@ def _covered(spans: pa.Array, starts: np.ndarray, size: int, shorter: int = 0) -
     return np.cumsum(change[:size]) > 0
 
 
-def _sort_open(length: int, parts: int, bucket: int):
+def _sort_open(length: int, bucket: int):
     """The strings of open stretches that are not known to have occurred before."""
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             doc, digest = batch["doc"].to_numpy(), batch["digest"].to_numpy()
@@ -112,7 +114,7 @@ def _sort_open(length: int, parts: int, bucket: int):
                 hashes, at = hashes[own], at[own]
                 row = np.searchsorted(starts, at, "right") - 1
                 place = at - starts[row]
-                yield to_blocks(hashes, [hashes, doc[first + row], digest[first + row], place << 32 | place + length], parts)
+                yield [hashes, doc[first + row], digest[first + row], place << 32 | place + length]
     return sort
 
 
@@ -125,10 +127,16 @@ def _occurred_before(table: pa.Table) -> pa.Table:
     return _spans(digest[before], span[before])
 
 
-def _by_bucket(texts: DataFrame, send: Callable, length: int, compare: Callable, schema: str) -> DataFrame:
-    parts = part_count(texts.sparkSession)
+def _by_bucket(texts: DataFrame, send: Callable, length: int, per_byte: float, compare: Callable, schema: str) -> DataFrame:
+    """Compare suffixes bucket by bucket; texts have about ``per_byte`` of them for each byte."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + int(size * per_byte / BUCKETS / PART_SUFFIXES)
+
+    def packed(bucket: int):
+        return lambda batches: gathered_blocks(send(length, bucket)(batches), parts)
+
     return reduce(DataFrame.unionAll, [
-        stored(texts.mapInArrow(send(length, parts, bucket), BLOCK_SCHEMA).groupBy("part").applyInArrow(compare, schema), "suffixes")
+        stored(texts.mapInArrow(packed(bucket), BLOCK_SCHEMA).groupBy("part").applyInArrow(compare, schema), "suffixes")
         for bucket in range(BUCKETS)])
 
 
@@ -162,11 +170,11 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100, id_column: st
     rows = keyed_texts(documents, id_column, text_column)
     texts = stored(rows.groupBy("digest").agg(F.min("doc").alias("doc"), F.any_value("text").alias("text")), "texts")
     span = F.struct("start", "end")
-    samples = _by_bucket(texts, _sample, length, _compare_samples, "digest bigint, start int, end int, open boolean")
+    samples = _by_bucket(texts, _sample, length, len(COVER) / PERIOD, _compare_samples, "digest bigint, start int, end int, open boolean")
     near = samples.groupBy("digest").agg(F.collect_list(F.when(F.col("open"), span)).alias("open"),
                                          F.collect_list(F.when(~F.col("open"), span)).alias("known"))
     edges = stored(texts.join(near.where(F.size("open") > 0), "digest"), "edges")
-    found = _by_bucket(edges, _sort_open, length, _occurred_before, "digest bigint, start int, end int")
+    found = _by_bucket(edges, _sort_open, length, 1, _occurred_before, "digest bigint, start int, end int")
     known = samples.where(~F.col("open")).drop("open").unionAll(found)
     spans = known.groupBy("digest").agg(F.collect_list(span).alias("spans"))
     first = texts.select("digest", F.col("doc").alias("first")).join(spans, "digest", "left")
