@@ -23,13 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipcheck.llm.blocks import stored
+from shipcheck.llm.marks import is_marked, marks
 from shipcheck.llm.textarrays import byte_symbols, groups, hashed_words, mix, text_bytes
 from shipcheck.sources.tables import table_path
 
 #: Phrases do not reach over these; words end at them and at blanks.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-#: Marks of a bitmap: 16 MB.
-MARKS = 1 << 27
 #: So many words are counted together; three numbers of such words fit 63 bits.
 WORDS_AT_ONCE = (1 << 21) - 2
 #: The floor falls to the score of so many times as many pairs.
@@ -57,21 +56,6 @@ def _hash_words(word: pa.Array, salt: pa.Array) -> pa.Array:
     return pa.array(mix(hashed_words(data, offsets, _WORDS)[0] + salt.to_numpy().view(np.uint64)).view(np.int64))
 
 
-def _marks(rows: DataFrame, slot: Column) -> np.ndarray:
-    """A bitmap in which the slots of all rows are marked."""
-    slot = slot.bitwiseAND(F.lit(MARKS - 1)) + 1
-    marks = np.zeros((MARKS >> 15, 1 << 12), np.uint8)
-    for row in (rows.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("marks")).toLocalIterator()):
-        marks[row.bucket - 1] = np.frombuffer(row.marks, np.uint8)
-    return marks.ravel()
-
-
-def _is_marked(marks: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    slots = slots & (MARKS - 1)
-    return (marks[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _pair_slot(first: Column, second: Column) -> Column:
     return first.bitwiseXOR(F.shiftright(second, 7))
 
@@ -102,10 +86,10 @@ def _count_phrases(texts: DataFrame, size: int, wanted: Callable[[np.ndarray, np
 
 def _frequent_pairs(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """Pairs of words with their number ``a``, that of each word, the score, and the bound for what begins with them."""
-    marks = texts.sparkSession.sparkContext.broadcast(_marks(words, F.col("hash")).tobytes())
+    known_words = texts.sparkSession.sparkContext.broadcast(marks(words, F.col("hash")))
 
     def both_frequent(known: np.ndarray, number: np.ndarray) -> np.ndarray:
-        frequent = _is_marked(np.frombuffer(marks.value, np.uint8), known)[number]
+        frequent = is_marked(known_words.value, known)[number]
         return frequent[:-1] & frequent[1:]
 
     pairs = (_count_phrases(texts, 2, both_frequent, least)
@@ -127,13 +111,13 @@ def _grown(texts: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
     """Phrases of three words that begin with a pair whose bound reaches its floor, or end with one whose score does."""
     context = texts.sparkSession.sparkContext
     slot = _pair_slot(F.col("w0"), F.col("w1"))
-    begins = context.broadcast(_marks(pairs.where("bound >= floor"), slot).tobytes())
-    ends = context.broadcast(_marks(pairs.where("score >= floor"), slot).tobytes())
+    begins = context.broadcast(marks(pairs.where("bound >= floor"), slot))
+    ends = context.broadcast(marks(pairs.where("score >= floor"), slot))
 
     def reach_floor(known: np.ndarray, number: np.ndarray) -> np.ndarray:
         words = known[number]
         slots = words[:-1] ^ (words[1:] >> 7)
-        return (_is_marked(np.frombuffer(begins.value, np.uint8), slots[:-1]) | _is_marked(np.frombuffer(ends.value, np.uint8), slots[1:]))
+        return is_marked(begins.value, slots[:-1]) | is_marked(ends.value, slots[1:])
 
     return _count_phrases(texts, 3, reach_floor, least)
 
@@ -190,7 +174,7 @@ def best_phrases(documents: DataFrame, top: int = 2000, least: int = 10, held_pe
     settled, rank = [], top
     while not left.isEmpty():
         pairs = stored(left.join(_floors(left, rank), "lang"), "pairs-with-floor")
-        triples = stored(_grown(texts.join(pairs.select("lang").distinct(), "lang", "left_semi"), pairs, least), "triples")
+        triples = stored(_grown(texts, pairs, least), "triples")  # hashes differ by language, so settled ones have no marks
         found = stored(_survivors(pairs, triples, held_percent), "phrases")
         enough = (pairs.groupBy("lang").agg(F.first("floor").alias("floor")).join(found.groupBy("lang").count(), "lang", "left")
                   .where((F.col("floor") == 0) | (F.col("count") >= top)).select("lang"))
