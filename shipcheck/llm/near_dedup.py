@@ -10,7 +10,7 @@ Texts that share a sketch are not compared each with each.  The one that shares
 most sketches over all is the likely original; the others are compared with it,
 and those that differ from it elect another one among themselves.  After a few
 elections, texts that share a sketch but are not connected yet are searched for
-near copies by their rarest runs, which misses none that share half of them.
+near copies by their rarest runs, which misses none that share that much of their runs.
 """
 
 from __future__ import annotations
@@ -35,8 +35,6 @@ RUN_WORDS = 5
 SKETCHES, SKETCH_RUNS = mix(np.arange(101, 121, dtype=np.uint64)) | np.uint64(1), 2
 #: How often the texts that share a sketch elect one to be compared with, before the search by rarest runs.
 ELECTIONS = 3
-#: That search finds all pairs that share so much of their runs.  One changed word in 20 leaves about 0.6.
-SHARED_RUNS = 0.5
 
 
 def labelled_runs(words: np.ndarray) -> np.ndarray:
@@ -185,7 +183,7 @@ def near_copy_roots(texts: DataFrame, least: float) -> DataFrame:
                        .mapInArrow(_runs_of_sequences, "digest bigint, root bigint, runs binary"), "unsettled")
     if unsettled.isEmpty():
         return roots
-    return connected_components(roots.unionAll(near_copies(possible_near_copies(unsettled, min(least, SHARED_RUNS)))))
+    return connected_components(roots.unionAll(near_copies(possible_near_copies(unsettled, least))))
 
 
 def group_near_copies(documents: DataFrame, least: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
