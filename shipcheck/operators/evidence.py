@@ -183,6 +183,10 @@ def guardrail_intervals(facts: DataFrame, guardrails: Sequence[Guardrail] = GUAR
             measures += [F.avg(value).alias(f"{g.metric}_{arm}"), F.var_pop(value).alias(f"{g.metric}_var_{arm}")]
     arms = (facts.where(F.col("experiment_name").isNotNull()).groupBy(*EXPERIMENT_KEYS).agg(*measures)
             .where("n_a > 0 and n_b > 0"))
+    # The status is that of the review, which judges rounded means; the interval takes the exact ones.
+    means = [f"{g.metric}_{arm}" for g in guardrails for arm in own]
+    arms = (arms.withColumns({f"exact_{c}": F.col(c) for c in means}).withColumns({c: round6(F.col(c)) for c in means})
+            .withColumns({f"{g.name}_status": g.status() for g in guardrails}).withColumns({c: F.col(f"exact_{c}") for c in means}))
 
     def record(g: Guardrail) -> Column:
         half = F.lit(Z_975) * F.sqrt(F.col(f"{g.metric}_var_a") / F.col("n_a") + F.col(f"{g.metric}_var_b") / F.col("n_b"))
@@ -190,7 +194,7 @@ def guardrail_intervals(facts: DataFrame, guardrails: Sequence[Guardrail] = GUAR
         limit = F.lit(g.threshold) * (F.col(f"{g.metric}_a") if g.relative else F.lit(1.0))
         passes, warns = (low >= limit, high < limit) if g.direction == "floor" else (high <= limit, low > limit)
         return F.struct(F.lit(g.name).alias("guardrail"), round6(_delta(g.metric)).alias("delta"), round6(low).alias("ci_low"),
-                        round6(high).alias("ci_high"), round6(limit).alias("limit_delta"), g.status().alias("status"),
+                        round6(high).alias("ci_high"), round6(limit).alias("limit_delta"), F.col(f"{g.name}_status").alias("status"),
                         F.when(passes, "clear_pass").when(warns, "clear_warn").otherwise("unclear").alias("certainty"))
 
     return arms.select(*EXPERIMENT_KEYS, F.inline(F.array(*map(record, guardrails))))

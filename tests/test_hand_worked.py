@@ -91,6 +91,16 @@ def test_sample_ratio_counts_users_of_one_arm(spark):
     assert [tuple(row) for row in quality.sample_ratio_test(table).collect()] == [(None, "test", 60, 40, 1, 4.0, 0.0455, "PASS")]
 
 
+def test_guardrail_interval_takes_the_status_of_the_review(spark):
+    """637 of 2,008 and 769 of 2,503 differ by a bit less than the limit, and by more once both are rounded."""
+    rows = [(f"{arm}{i}", arm, int(i < revisits)) for arm, revisits, size in (("A", 637, 2008), ("B", 769, 2503)) for i in range(size)]
+    facts = spark.createDataFrame(rows, "user_id string, variant string, revisited_d7 int").select(
+        "*", F.lit("s").alias("scenario"), F.lit("x").alias("experiment_name"), F.lit(0).alias("refunded"), F.lit(1).alias("session_count"))
+    found = {row.guardrail: row for row in evidence.guardrail_intervals(facts).collect()}
+    a, b = round(637 / 2008, 6), round(769 / 2503, 6)
+    assert found["d7_revisit"].status == ("WARN" if b - a < -0.01 else "PASS") == "WARN" and 769 / 2503 - 637 / 2008 >= -0.01
+
+
 def test_guardrail_intervals(spark):
     # D7 revisits fall from 80 to 20 of 100; refunds stay at none; sessions stay at 2 for everyone.
     rows = [("s", "test", arm, int(i < seen), 0, 2) for arm, seen in (("A", 80), ("B", 20)) for i in range(100)]
