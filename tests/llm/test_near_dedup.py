@@ -59,9 +59,9 @@ def test_copies_with_one_word_in_twenty_changed_equal_brute_force(spark):
     for _ in range(25):
         words = [f"w{int(rng.paretovariate(0.25)) % 2000}" for _ in range(rng.choice([100, 150, 400]))]
         texts.append(words)
-        for share in (0.05, 0.2):
+        for share in (0.03, 0.05, 0.2):
             changed = set(rng.sample(range(len(words)), int(share * len(words))))
-            copy = [f"new{rng.random()}" if i in changed else word for i, word in enumerate(words)]
+            copy = [f"new{rng.randrange(10**9)}" if i in changed else word for i, word in enumerate(words)]
             texts.append(copy[:len(copy) // 2] + ["added"] * rng.randrange(3) + copy[len(copy) // 2:])
 
     def similarity(a, b):
@@ -78,7 +78,7 @@ def test_copies_with_one_word_in_twenty_changed_equal_brute_force(spark):
         for j in range(i):
             if len(set(a) & set(texts[j])) > 0.5 * len(set(a)) and similarity(a, texts[j]) >= 0.8:
                 group = [group[j] if g == group[i] else g for g in group]
-    assert 20 < len(texts) - len(set(group)) < 50
+    assert 30 < len(texts) - len(set(group)) < 60
     found = group_near_copies(spark.createDataFrame([(" ".join(words), i, None, None) for i, words in enumerate(texts)], SCHEMA)).collect()
     members = lambda names: sorted(sorted(i for i in names if names[i] == g) for g in set(names.values()))
     assert members({row.doc_id: row.group_id for row in found}) == members(dict(enumerate(group)))
