@@ -11,19 +11,21 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shipcheck.plans import analysis, audits, decisions, storage, streams
+from shipcheck.plans import analysis, audits, cleaning, decisions, scenarios, storage, streams
 from shipcheck.session import build_session
 
-JOB_MODULES = (analysis, decisions, storage, audits, streams)
+JOB_MODULES = (analysis, cleaning, decisions, scenarios, storage, audits, streams)
 
 
 def jobs() -> dict:
-    """Every public job of the plans modules, by name."""
+    """Every public job of the plans modules, by name: it needs a session and a folder, and returns rows."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "source_dir"]:
+            signature = inspect.signature(fn)
+            needed = [p for p in signature.parameters.values() if p.default is p.empty]
+            is_job = len(needed) == 2 and needed[0].name == "spark" and signature.return_annotation == "DataFrame"
+            if fn.__module__ == module.__name__ and not name.startswith("_") and is_job:
                 found[name] = fn
     return found
 
