@@ -19,6 +19,15 @@ from shipcheck.sources.tables import table_path
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Spans are kept from this score on.
 ENOUGH = 0.5
+#: Countries by the length of their international account numbers, as registered for ISO 13616.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                    for length, countries in ACCOUNT_LENGTHS.items())
 
 
 def _digits(match: Column) -> Column:
@@ -69,13 +78,16 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]",
          lambda match: F.length(_digits(match)).between(10, 15)),
 )
+_SECRET_WORDS = "token|secret|password|passwd|api[ _-]?key|access[ _-]?key|bearer|credentials"
 #: Less certain kinds, reported where they overlap none of the others.
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Z0-9])", "[A-Z]{2}[0-9]{2}",
+    Kind("iban", f"(?<![A-Z0-9])(?:{_ACCOUNT})(?![A-Z0-9])", "[A-Z]{2}[0-9]{2}",
          lambda match: passes_mod97(F.replace(match, F.lit(" "), F.lit("")))),
     Kind("local_phone", r"(?<![0-9A-Za-z+.,-])\(?[0-9]{2,5}\)?[\x20/-][0-9]{3,4}[\x20-]?[0-9]{2,5}(?![0-9A-Za-z])",
          "[0-9]{3}", lambda match: F.length(_digits(match)).between(7, 12), score=0.2,
          context=r"(?i)\b(?:phone|call|tel|telefon|téléphone|teléfono|mobile|fax)\b"),
+    Kind("secret", r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+", f"(?i){_SECRET_WORDS}",
+         lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]"), score=0.2, context=f"(?i)(?<![a-z])(?:{_SECRET_WORDS})(?![a-z])"),
 )
 
 
@@ -107,7 +119,7 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
 
     ``spans`` holds mail addresses, IP addresses, payment cards and international
     phone numbers; ``more_spans`` holds account numbers, and local phone numbers
-    that a nearby word announces.  Both list start, end (exclusive, in characters),
+    and secrets such as access tokens that a nearby word announces.  Both list start, end (exclusive, in characters),
     kind and score by start.  A null text is empty.
     """
     text = F.coalesce(documents[text_column].cast("string"), F.lit(""))

@@ -53,6 +53,24 @@ def test_checksums_and_nearby_words_add_spans(spark):
     assert {r.doc_id: r.kinds for r in found.collect()} == {1: ["iban"], 2: [], 3: ["local_phone"], 4: [], 5: []}
 
 
+def test_account_numbers_end_at_their_country_s_length(spark):
+    # Published sample numbers, and texts made up for the test.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"
+    texts = [f"{german} Amount due", f"{german} BIC X", f"{german}", f"({british}) OR {norwegian} NOK", f"{german}7", f"X{british}"]
+    found = find_personal_data(spark.createDataFrame([(text, i, None, None) for i, text in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.more_spans] for r in found} == {
+        0: [german], 1: [german], 2: [german], 3: [british, norwegian], 4: [], 5: []}
+
+
+def test_nearby_words_announce_secrets(spark):
+    # Tokens made up for the test; none opens anything.
+    token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"
+    texts = [f'api_token = "{token}"', f"Password: {token}.", f"commit {token}", f"tokens {token}", "token: " + "a" * 40]
+    found = find_personal_data(spark.createDataFrame([(text, i, None, None) for i, text in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.more_spans] for r in found} == {
+        0: [("secret", token)], 1: [("secret", token)], 2: [], 3: [], 4: []}
+
+
 def test_one_word_announces_several_numbers(spark):
     # Numbers made up for the test.
     rows = [("Tel: 030 1234567 / 030 7654321", 1, None, None), ("Tel: 030 1234567 / 030 7654321" + " and" * 10 + " 030 1112223", 2, None, None)]
