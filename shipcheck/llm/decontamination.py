@@ -28,24 +28,30 @@ MINIMA = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 BLOCK_CHARACTERS = 1 << 25
 
 
-def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of five words within a text, and each text's first one with the total at the end."""
-    words, bounds = hashed_words(data, offsets, PLAIN_WORDS)
-    lengths = np.maximum(np.diff(bounds) - SHINGLE_WORDS + 1, 0)
+def _shingles(words: np.ndarray, bounds: np.ndarray, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` words within a text, and each text's first one with the total at the end."""
+    lengths = np.maximum(np.diff(bounds) - width + 1, 0)
     starts = np.append(0, np.cumsum(lengths))
     at = np.arange(starts[-1]) + np.repeat(bounds[:-1] - starts[:-1], lengths)
-    return gram_hashes(prefix_sums(words), SHINGLE_WORDS)[at], starts
+    return gram_hashes(prefix_sums(words), width)[at], starts
 
 
 class Items:
-    """Items' shingles, and for each size the items by each of their minima."""
+    """Items' shingles, and for each size the items by each of their minima.
+
+    ``short`` holds the ids of items of fewer than five words, by number of words and hash of all of them.
+    """
 
     def __init__(self, rows: list[tuple[int | None, str]]):
         self.ids, self.shingles = [], []
+        self.short: dict[int, dict[int, list[int | None]]] = defaultdict(lambda: defaultdict(list))
         sizes: dict[int, list[int]] = defaultdict(list)
         for item, text in rows:
             data = np.frombuffer(text.encode(), np.uint8)
-            own = np.unique(_shingles(data, np.array([0, len(data)]))[0])
+            words, bounds = hashed_words(data, np.array([0, len(data)]), PLAIN_WORDS)
+            if 0 < len(words) < SHINGLE_WORDS:
+                self.short[len(words)][int(_shingles(words, bounds, len(words))[0][0])].append(item)
+            own = np.unique(_shingles(words, bounds)[0])
             if len(own):
                 sizes[1 << (len(own) - 1).bit_length()].append(len(self.ids))
                 self.ids.append(item)
@@ -55,6 +61,7 @@ class Items:
             least = np.array([[(self.shingles[i] * m).min() for i in members] for m in MINIMA])
             order = np.argsort(least, axis=1, kind="stable")
             self.minima[piece] = np.take_along_axis(least, order, 1), np.array(members)[order]
+        self.short = {width: dict(items) for width, items in self.short.items()}
 
 
 def _pieces(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,6 +89,16 @@ def _candidates(shingles: np.ndarray, starts: np.ndarray, items: Items) -> set[t
     return found
 
 
+def _short_items(words: np.ndarray, bounds: np.ndarray, items: Items) -> Iterator[tuple[int, int | None]]:
+    """Pairs of a text and an item of fewer than five words that stands in it."""
+    for width, known in items.short.items():
+        runs, starts = _shingles(words, bounds, width)
+        at = np.flatnonzero(np.isin(runs, np.fromiter(known, np.uint64, len(known))))
+        row = np.searchsorted(starts, at, "right") - 1
+        for text, run in sorted(set(zip(row.tolist(), runs[at].tolist(), strict=True))):
+            yield from ((text, item) for item in known[run])
+
+
 def _search(shared, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
@@ -89,7 +106,9 @@ def _search(shared, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             data, offsets = text_bytes(batch["text"])
             doc, result = batch["doc"], []
             for first, last in groups(offsets):
-                shingles, starts = _shingles(data, offsets[first:last + 1])
+                words, bounds = hashed_words(data, offsets[first:last + 1], PLAIN_WORDS)
+                result.extend((doc[first + text].as_py(), item, 1.0) for text, item in _short_items(words, bounds, items))
+                shingles, starts = _shingles(words, bounds)
                 if not len(shingles) or not items.ids:
                     continue
                 row, own = -1, None
@@ -112,8 +131,9 @@ def find_leaks(documents: DataFrame, items: DataFrame, least: float = 0.8, id_co
 
     The share is that of the item's different runs of five words, without regard
     to case and punctuation.  Returns ``doc_id``, ``item_id`` and ``containment``,
-    once for each document row and item row.  Texts without five words, null
-    ones included, match nothing.
+    once for each document row and item row.  An item of fewer than five words
+    is found wherever all of them stand in a row.  Texts and items without words,
+    null ones included, match nothing.
     """
     spark = documents.sparkSession
     texts = keyed_texts(documents, id_column, text_column).select("doc", "text")

@@ -9,17 +9,21 @@ from tests.llm.samples import SCHEMA, sample_documents
 ITEMS = "text string, item_id bigint"
 
 
-def shingles(text):
+def words_of(text):
     words = re.findall(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", text or "")
-    words = ["".join(c.lower() if c.isascii() else c for c in word) for word in words]
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return ["".join(c.lower() if c.isascii() else c for c in word) for word in words]
+
+
+def shingles(words, width):
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}
 
 
 def test_equals_brute_force(spark):
     rng = random.Random(3)
     items = [(" ".join(f"q{rng.randrange(900)}" for _ in range(n)), i) for i, n in enumerate([5, 9, 13, 20, 40, 64, 300])]
-    items += [(None, 90), ("only four words here", 91), items[2], ("", None), (items[3][0] + " x", None)]
-    rows = sample_documents(2)
+    items += [(None, 90), ("only four words here", 91), items[2], ("", None), (items[3][0] + " x", None), ("Gesture", 92), ("so it", 93)]
+    rows = sample_documents(2) + [("Here: ONLY four, words here", 40_000, None, None), ("a gesture", 40_001, None, None),
+                                  ("gesture", None, None, None), ("only four words", 40_002, None, None)]
     for i, (text, _) in enumerate(items[:7]):
         for changes in (0, 1, 3):
             words = text.split()
@@ -31,10 +35,10 @@ def test_equals_brute_force(spark):
     result = find_leaks(spark.createDataFrame(rows, SCHEMA).repartition(4), spark.createDataFrame(items, ITEMS))
     expected = []
     for text, doc_id, *_ in rows:
-        own = shingles(text)
         for item_text, item in items:
-            wanted = shingles(item_text)
-            if wanted and len(wanted & own) / len(wanted) >= 0.8:
+            width = min(5, len(words_of(item_text)))
+            wanted, own = (shingles(words_of(t), width) for t in (item_text, text))
+            if width and len(wanted & own) / len(wanted) >= 0.8:
                 expected.append((doc_id, item, len(wanted & own) / len(wanted)))
     assert len(expected) > 12
     assert sorted((tuple(row) for row in result.collect()), key=str) == sorted(expected, key=str)
