@@ -189,9 +189,15 @@ def test_incremental_merge_equals_rebuild_and_is_idempotent(spark):
     batches = [events.where(day == F.lit(d)) for d in (dt.date(2026, 1, 1), dt.date(2026, 1, 2),
                                                        dt.date(2026, 1, 3), dt.date(2026, 1, 9))]
     batches.append(events.where(day.isNull()))
+    stored = 0
+    for batch, changed in zip(batches, [{"u2"}, {"u1"}, {"u2"}, {"u1"}, set()], strict=True):
+        store.apply_batch(batch)
+        rows = store.changes().count()
+        assert {r.user_id for r in batch.select("user_id").distinct().collect()} >= changed and (rows > stored) == bool(changed)
+        stored = rows
     for batch in batches:
         store.apply_batch(batch)
-    store.apply_batch(batches[1])
+    assert store.changes().count() == stored
     from shipcheck.plans.models import ModelGraph
     rebuilt = ModelGraph({"raw_users": users, "raw_events": events, "raw_sessions": sessions,
                           "raw_experiments": exps, "raw_payments": payments}).int_experiment_user_metrics
