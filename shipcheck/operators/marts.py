@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipcheck.functions.stats import ratio, round6
@@ -184,6 +184,22 @@ def funnel_daily_approx(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
             .agg(F.approx_count_distinct("user_id", relative_sd).alias("users")))
 
 
+def onboarding_steps(events: DataFrame) -> DataFrame:
+    """Whether each user ever ``started`` and ``completed`` the onboarding."""
+    name = F.col("event_name")
+    return (events.where(name.isin("onboarding_start", "onboarding_complete") & F.col("user_id").isNotNull())
+            .groupBy("user_id")
+            .agg(F.max(flag(name == "onboarding_start")).alias("started"),
+                 F.max(flag(name == "onboarding_complete")).alias("completed")))
+
+
+def routine_ids(events: DataFrame) -> DataFrame:
+    """Distinct ids of each user's created and completed routines."""
+    return (events.where(F.col("event_name").isin("create_routine", "complete_routine")
+                         & F.col("user_id").isNotNull() & F.col("event_id").isNotNull())
+            .select("user_id", "event_name", "event_id").distinct())
+
+
 def funnel_rates(users: DataFrame, events: DataFrame) -> DataFrame:
     """Onboarding funnel per weekly signup cohort.
 
@@ -194,14 +210,8 @@ def funnel_rates(users: DataFrame, events: DataFrame) -> DataFrame:
     cohort = (users.where(F.col("user_id").isNotNull() & F.col("signup_week").isNotNull())
               .groupBy("user_id").agg(F.min("signup_week").alias("signup_week")))
     name = F.col("event_name")
-    per_user = (events.where(name.isin("onboarding_start", "onboarding_complete") & F.col("user_id").isNotNull())
-                .groupBy("user_id")
-                .agg(F.max(flag(name == "onboarding_start")).alias("started"),
-                     F.max(flag(name == "onboarding_complete")).alias("completed")))
-    routines = (events.where(name.isin("create_routine", "complete_routine")
-                             & F.col("user_id").isNotNull() & F.col("event_id").isNotNull())
-                .select("user_id", "event_name", "event_id").distinct())
-    per_week = (lookup_join(routines, cohort, "user_id").groupBy("signup_week", "event_name", "event_id").agg(F.lit(1).alias("one"))
+    per_user = onboarding_steps(events)
+    per_week = (lookup_join(routine_ids(events), cohort, "user_id").groupBy("signup_week", "event_name", "event_id").agg(F.lit(1).alias("one"))
                 .groupBy("signup_week").agg(F.count_if(name == "create_routine").alias("created_routines"),
                                             F.count_if(name == "complete_routine").alias("completed_routines")))
     zero = F.lit(0).cast("long")
@@ -215,3 +225,45 @@ def funnel_rates(users: DataFrame, events: DataFrame) -> DataFrame:
             .withColumn("onboarding_completion_rate", ratio(F.col("completers"), F.col("starters")))
             .withColumn("routine_completion_rate",
                         ratio(F.col("completed_routines"), F.col("created_routines"))))
+
+
+#: Secondary metrics of an experiment by what they divide.
+SECONDARY_METRICS = {
+    "onboarding_completion_rate": ("completers", "starters"),
+    "routine_completion_rate": ("completed_routines", "created_routines"),
+    "trial_start_rate": ("trials", "users"),
+    "paid_conversion_rate": ("payers", "users"),
+}
+
+
+def secondary_metrics(users: DataFrame, assignments: DataFrame, events: DataFrame, monetization: DataFrame) -> DataFrame:
+    """Four further rates per experiment, for both arms, with treatment's lift.
+
+    An arm's users are those with a profile, each once; whoever was assigned to
+    both arms counts in both.  Routines are distinct event ids, as in the
+    funnel.  An experiment without users in one of the arms has no rows.
+    """
+    members = (assignments.where(F.col("experiment_name").isNotNull() & F.col("variant").isin("A", "B"))
+               .select(*ARM_KEYS, "user_id").distinct().join(users.select("user_id"), "user_id", "left_semi"))
+    people = (members.join(onboarding_steps(events), "user_id", "left").join(monetization, "user_id", "left").groupBy(*ARM_KEYS)
+              .agg(F.count(F.lit(1)).alias("users"), F.sum("started").alias("starters"), F.sum("completed").alias("completers"),
+                   F.sum("trial_started").alias("trials"), F.sum("paid_converted").alias("payers")))
+    name = F.col("event_name")
+    arms = members.groupBy("user_id").agg(F.collect_list(F.struct(*ARM_KEYS)).alias("arms"))
+    routines = (lookup_join(routine_ids(events), arms, "user_id").select("event_name", "event_id", F.inline("arms")).distinct()
+                .groupBy(*ARM_KEYS).agg(F.count_if(name == "create_routine").alias("created_routines"),
+                                   F.count_if(name == "complete_routine").alias("completed_routines")))
+    # Grouping the union, unlike a join, brings rows of a NULL scenario together.
+    counted = sorted({count for pair in SECONDARY_METRICS.values() for count in pair})
+    both = (people.unionByName(routines, allowMissingColumns=True).groupBy(*EXPERIMENT_KEYS)
+            .agg(*[F.coalesce(F.sum(F.when(F.col("variant") == v, F.col(c))), F.lit(0)).cast("long").alias(f"{c}_{v.lower()}")
+                   for c in counted for v in ("A", "B")])
+            .where("users_a > 0 AND users_b > 0"))
+
+    def row(metric: str, numerator: str, denominator: str) -> Column:
+        rates = {v: ratio(F.col(f"{numerator}_{v}"), F.col(f"{denominator}_{v}")) for v in "ab"}
+        figures = [column for v in "ab" for column in (F.col(f"{numerator}_{v}").alias(f"numerator_{v}"),
+                                                       F.col(f"{denominator}_{v}").alias(f"denominator_{v}"), rates[v].alias(f"rate_{v}"))]
+        return F.struct(F.lit(metric).alias("metric"), *figures, round6(rates["b"] - rates["a"]).alias("absolute_lift"))
+
+    return both.select(*EXPERIMENT_KEYS, F.inline(F.array(*[row(metric, *parts) for metric, parts in SECONDARY_METRICS.items()])))

@@ -152,6 +152,12 @@ def funnel_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.funnel_rates(g.stg_users, g.stg_events)
 
 
+def experiment_secondary_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Onboarding and routine completion, trial starts and paid conversion per experiment and arm."""
+    g = _graph(spark, source_dir, [*USERS_EVENTS, "raw_experiments", "raw_payments"])
+    return marts.secondary_metrics(g.stg_users, g.stg_experiments, g.stg_events, g.int_user_monetization)
+
+
 # evidence
 def activation_ab_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Does treatment raise 24-hour activation?  Unrounded arm comparison,

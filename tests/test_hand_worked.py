@@ -44,6 +44,21 @@ def test_event_id_of_two_users_counts_once_in_their_week(spark):
     assert [tuple(row) for row in found] == [(dt.date(2026, 1, 5), 3, 1, 0, 1, 1, 1 / 3, 0.0, 1.0)]
 
 
+def test_secondary_metrics_of_both_arms(spark):
+    log = events(spark, ("1", "a", "onboarding_start", 1), ("2", "a", "onboarding_complete", 2), ("3", "b", "onboarding_start", 1),
+                 ("r", "a", "create_routine", 3), ("r", "b", "create_routine", 3), ("s", "b", "create_routine", 4),
+                 ("t", "b", "complete_routine", 5), ("4", "c", "onboarding_start", 1))
+    pairs = [("a", "A"), ("a", "A"), ("b", "A"), ("b", "B"), ("c", "B"), ("stranger", "B"), ("c", "X"), (None, "A")]
+    rows = [(user, "test", variant, None) for user, variant in pairs] + [("a", "one arm", "A", None), ("a", None, "B", None)]
+    assigned = spark.createDataFrame(rows, "user_id string, experiment_name string, variant string, scenario string")
+    paying = spark.createDataFrame([("a", 1, 0), ("b", 1, 1), (None, 1, 1)], "user_id string, trial_started int, paid_converted int")
+    found = marts.secondary_metrics(users(spark, "a", "b", "c", "c", None), assigned, log, paying).collect()
+    assert {row.metric: tuple(row) for row in found} == {metric: (None, "test", metric, *figures) for metric, figures in {
+        "onboarding_completion_rate": (1, 2, 0.5, 0, 2, 0.0, -0.5), "routine_completion_rate": (1, 2, 0.5, 1, 2, 0.5, 0.0),
+        "trial_start_rate": (2, 2, 1.0, 1, 2, 0.5, -0.5), "paid_conversion_rate": (1, 2, 0.5, 1, 2, 0.5, 0.0)}.items()}
+    assert len(found) == 4
+
+
 def test_daily_funnel_counts_users_once_a_day_and_step(spark):
     log = events(spark, ("1", "a", "signup", 0), ("2", "a", "signup", 1), ("3", "b", "signup", 2), ("4", "a", "signup", 30), ("5", None, "signup", 1))
     found = marts.mart_funnel_daily(log).where("users > 0")
