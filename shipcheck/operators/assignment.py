@@ -7,6 +7,7 @@ partitioning, task order or retries.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,14 +86,15 @@ def inject_invalid_values(df: DataFrame, column: str, value: str, n: int,
     """A copy with ``column`` set to ``value`` in the first ``n`` rows by ``order``
     (NULLs last) among rows matching ``where``; every other row is unchanged.
 
-    The first ``n`` rows come from a distributed top-n (each task keeps its own
-    top n), tagged with a row id, so exactly ``n`` rows change even when
-    several rows are identical copies.
+    The first ``n`` rows come from a distributed top-n that all columns order,
+    so only equal rows can tie and every run changes the same ones.  They are
+    taken out by their values; of equal copies only as many as were chosen.
     """
-    tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
-    pool = tagged.where(where) if where is not None else tagged
-    chosen = (pool.orderBy(*[F.col(c).asc_nulls_last() for c in order], F.col("_row_id"))
-              .limit(n).select("_row_id", F.lit(True).alias("_damage")))
-    marked = tagged.join(F.broadcast(chosen), "_row_id", "left")
-    return marked.select(*[F.when(F.col("_damage"), F.lit(value)).otherwise(F.col(c)).alias(c)
-                           if c == column else F.col(c) for c in df.columns])
+    by = [*order, *(c for c in df.columns if c not in order)]
+    pool = df.where(where) if where is not None else df
+    chosen = pool.orderBy(*[F.col(c).asc_nulls_last() for c in by]).limit(n)
+    values = F.broadcast(chosen.distinct().select(*[F.col(c).alias(f"_{c}") for c in df.columns]))
+    equal = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in df.columns])
+    others, copies = df.join(values, equal, "left_anti"), df.join(values, equal, "left_semi")
+    damaged = chosen.withColumn(column, F.lit(value))
+    return others.unionByName(copies.exceptAll(chosen)).unionByName(damaged)

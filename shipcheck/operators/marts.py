@@ -184,10 +184,16 @@ def funnel_daily_approx(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
             .agg(F.approx_count_distinct("user_id", relative_sd).alias("users")))
 
 
+#: Events that are counted once per user, and those counted by their ids.
+USER_STEPS = ("onboarding_start", "onboarding_complete")
+ROUTINE_STEPS = ("create_routine", "complete_routine")
+FUNNEL_COUNTS = dict(zip(("starters", "completers", "created_routines", "completed_routines"), USER_STEPS + ROUTINE_STEPS))
+
+
 def onboarding_steps(events: DataFrame) -> DataFrame:
     """Whether each user ever ``started`` and ``completed`` the onboarding."""
     name = F.col("event_name")
-    return (events.where(name.isin("onboarding_start", "onboarding_complete") & F.col("user_id").isNotNull())
+    return (events.where(name.isin(*USER_STEPS) & F.col("user_id").isNotNull())
             .groupBy("user_id")
             .agg(F.max(flag(name == "onboarding_start")).alias("started"),
                  F.max(flag(name == "onboarding_complete")).alias("completed")))
@@ -195,7 +201,7 @@ def onboarding_steps(events: DataFrame) -> DataFrame:
 
 def routine_ids(events: DataFrame) -> DataFrame:
     """Distinct ids of each user's created and completed routines."""
-    return (events.where(F.col("event_name").isin("create_routine", "complete_routine")
+    return (events.where(F.col("event_name").isin(*ROUTINE_STEPS)
                          & F.col("user_id").isNotNull() & F.col("event_id").isNotNull())
             .select("user_id", "event_name", "event_id").distinct())
 
@@ -209,18 +215,16 @@ def funnel_rates(users: DataFrame, events: DataFrame) -> DataFrame:
     """
     cohort = (users.where(F.col("user_id").isNotNull() & F.col("signup_week").isNotNull())
               .groupBy("user_id").agg(F.min("signup_week").alias("signup_week")))
+    # What a step counts: users for the onboarding, event ids for the routines.
     name = F.col("event_name")
-    per_user = onboarding_steps(events)
-    per_week = (lookup_join(routine_ids(events), cohort, "user_id").groupBy("signup_week", "event_name", "event_id").agg(F.lit(1).alias("one"))
-                .groupBy("signup_week").agg(F.count_if(name == "create_routine").alias("created_routines"),
-                                            F.count_if(name == "complete_routine").alias("completed_routines")))
-    zero = F.lit(0).cast("long")
-    return (cohort.join(per_user, "user_id", "left").groupBy("signup_week")
-            .agg(F.count(F.lit(1)).alias("signups"),
-                 F.coalesce(F.sum("started"), F.lit(0)).cast("long").alias("starters"),
-                 F.coalesce(F.sum("completed"), F.lit(0)).cast("long").alias("completers"))
+    counted = F.when(name.isin(*USER_STEPS), F.col("user_id")).when(name.isin(*ROUTINE_STEPS), F.col("event_id"))
+    steps = (events.where(name.isin(*USER_STEPS, *ROUTINE_STEPS) & F.col("user_id").isNotNull())
+             .select("user_id", "event_name", counted.alias("counted")).where(F.col("counted").isNotNull()).distinct())
+    per_week = (lookup_join(steps, cohort, "user_id").select("signup_week", "event_name", "counted").distinct()
+                .groupBy("signup_week").agg(*[F.count_if(name == step).alias(column) for column, step in FUNNEL_COUNTS.items()]))
+    return (cohort.groupBy("signup_week").agg(F.count(F.lit(1)).alias("signups"))
             .join(per_week, "signup_week", "left")
-            .withColumns({c: F.coalesce(c, zero) for c in ("created_routines", "completed_routines")})
+            .withColumns({column: F.coalesce(column, F.lit(0).cast("long")) for column in FUNNEL_COUNTS})
             .withColumn("onboarding_start_rate", ratio(F.col("starters"), F.col("signups")))
             .withColumn("onboarding_completion_rate", ratio(F.col("completers"), F.col("starters")))
             .withColumn("routine_completion_rate",

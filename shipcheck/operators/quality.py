@@ -3,15 +3,16 @@
 Every check yields rows of ``(check_name, check_type, status, observed)``.
 Checks over the same table are fused into one aggregate and unpivoted with
 ``inline``, so a table is scanned once no matter how many column checks run on
-it.  Key checks pre-aggregate per key before any join, so a hot key costs one
-row per map task, not one row per occurrence.  A failing check never stops
-the others: they are independent branches of one union.
+it.  Key checks of all tables share one count of keys (``check_keys``).  A
+failing check never stops the others: they are independent branches of one
+union.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,40 +101,89 @@ def duplicate_key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where(F.col("n") > 1))
 
 
-def check_unique_key(df: DataFrame, table: str, key: str | Sequence[str],
-                     check_name: str | None = None) -> DataFrame:
-    """Counts key *groups* (NULL is a group) that occur in more than one row."""
-    keys = [key] if isinstance(key, str) else list(key)
-    name = check_name or f"unique_{table}_{'_'.join(keys)}"
-    counts = duplicate_key_groups(df, keys)
-    observed = F.count(F.lit(1)).cast("double")
-    return counts.agg(observed.alias("observed")).select(
-        F.lit(name).alias("check_name"), F.lit("unique").alias("check_type"),
-        fail_if_positive(F.col("observed")).alias("status"), "observed")
+@dataclass(frozen=True)
+class UniqueKey:
+    """No value of ``columns`` (NULL is a value) may occur in more than one row of ``table``."""
+
+    table: str
+    columns: tuple[str, ...]
+    check_name: str | None = None
+
+    check_type = "unique"
+
+    @property
+    def name(self) -> str:
+        return self.check_name or f"unique_{self.table}_{'_'.join(self.columns)}"
+
+    def uses(self) -> list[tuple[str, tuple[str, ...], bool]]:
+        return [(self.table, self.columns, True)]
+
+    def observed(self, key: Column, own: Column, foreign: Column) -> Column:
+        """Number of keys with several rows, not of the rows."""
+        return (own > 1).cast("long")
+
+
+@dataclass(frozen=True)
+class Relation:
+    """Every row of ``child`` must have the key of some row of ``parent``; a NULL key has none."""
 
+    child: str
+    parent: str
+    key: str = "user_id"
+    null_counts: bool = True
 
-def orphan_key_counts(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Per child key without a parent (NULL included): its number of child rows.
+    check_type = "relation"
 
-    The child is counted per key before the anti join, so the join moves one
-    row per distinct key whatever the skew of the child table.
+    @property
+    def name(self) -> str:
+        return f"relation_{self.child}_{self.parent}_{self.key}"
+
+    def uses(self) -> list[tuple[str, tuple[str, ...], bool]]:
+        return [(self.parent, (self.key,), True), (self.child, (self.key,), False)]
+
+    def observed(self, key: Column, own: Column, foreign: Column) -> Column:
+        """Number of child rows without a parent."""
+        null = key[0].isNull()
+        return F.when(null, foreign if self.null_counts else F.lit(0)).when(own == 0, foreign).otherwise(0)
+
+
+# Keys of the raw tables, and the tables whose rows belong to a user.
+UNIQUE_KEYS = (UniqueKey("raw_users", ("user_id",)), UniqueKey("raw_events", ("event_id",)), UniqueKey("raw_sessions", ("session_id",)))
+USER_RELATIONS = (Relation("raw_events", "raw_users"), Relation("raw_experiments", "raw_users"))
+
+
+def check_keys(tables: Mapping[str, DataFrame], checks: Sequence[UniqueKey | Relation]) -> DataFrame:
+    """Checks any number of keys in one scan of each table and one shuffle.
+
+    Every row yields its key once for each check that it matters to, and keys
+    are counted per check, apart for rows that own the key and rows that refer
+    to it.  Nothing is joined: counts are added up before the shuffle, so
+    neither a hot key nor the rows without one meet in a task.
     """
-    counts = child.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    parents = parent.where(F.col(key).isNotNull()).select(key).distinct()
-    return counts.join(parents, key, "left_anti")
+    found: dict[str, list[Column]] = {}
+    for number, check in enumerate(checks):
+        for table, columns, owns in check.uses():
+            found.setdefault(table, []).append(F.struct(
+                F.lit(number).alias("check"), F.array(*[F.col(c).cast("string") for c in columns]).alias("key"),
+                F.lit(int(owns)).alias("own"), F.lit(int(not owns)).alias("foreign")))
+    rows = reduce(DataFrame.unionByName, [tables[name].select(F.inline(F.array(*keys))) for name, keys in found.items()])
+    counts = rows.groupBy("check", "key").agg(F.sum("own").alias("own"), F.sum("foreign").alias("foreign"))
+    return run_table_checks(counts, [
+        TableCheck(check.name, check.check_type, F.coalesce(F.sum(F.when(
+            F.col("check") == number, check.observed(F.col("key"), F.col("own"), F.col("foreign")))), F.lit(0)))
+        for number, check in enumerate(checks)])
+
+
+def check_unique_key(df: DataFrame, table: str, key: str | Sequence[str],
+                     check_name: str | None = None) -> DataFrame:
+    """Counts key *groups* (NULL is a group) that occur in more than one row."""
+    return check_keys({table: df}, [UniqueKey(table, (key,) if isinstance(key, str) else tuple(key), check_name)])
 
 
 def check_relation(child: DataFrame, parent: DataFrame, child_name: str, parent_name: str,
                    key: str = "user_id", only_non_null: bool = False) -> DataFrame:
     """Counts child rows whose key is NULL or equals no parent key."""
-    orphans = orphan_key_counts(child, parent, key)
-    if only_non_null:
-        orphans = orphans.where(F.col(key).isNotNull())
-    observed = F.coalesce(F.sum("rows"), F.lit(0)).cast("double")
-    return orphans.agg(observed.alias("observed")).select(
-        F.lit(f"relation_{child_name}_{parent_name}_{key}").alias("check_name"),
-        F.lit("relation").alias("check_type"),
-        fail_if_positive(F.col("observed")).alias("status"), "observed")
+    return check_keys({child_name: child, parent_name: parent}, [Relation(child_name, parent_name, key, not only_non_null)])
 
 
 def sample_ratio_test(experiments: DataFrame, alpha: float = 0.001) -> DataFrame:

@@ -287,10 +287,7 @@ def check_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_unique_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts key values occurring more than once in the keyed raw tables."""
     g = _graph(spark, source_dir, ["raw_users", "raw_events", "raw_sessions"])
-    frames = [quality.check_unique_key(g.raw["raw_users"], "raw_users", "user_id"),
-              quality.check_unique_key(g.raw["raw_events"], "raw_events", "event_id"),
-              quality.check_unique_key(g.raw["raw_sessions"], "raw_sessions", "session_id")]
-    return quality.union_checks(frames).select("check_name", "status", "observed")
+    return quality.check_keys(g.raw, quality.UNIQUE_KEYS).select("check_name", "status", "observed")
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,10 +315,7 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_relation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts child rows whose user is missing from the user table."""
     g = _graph(spark, source_dir, ACTIVATION_INPUTS)
-    users = g.raw["raw_users"]
-    frames = [quality.check_relation(g.raw["raw_events"], users, "raw_events", "raw_users"),
-              quality.check_relation(g.raw["raw_experiments"], users, "raw_experiments", "raw_users")]
-    return quality.union_checks(frames).select("check_name", "status", "observed")
+    return quality.check_keys(g.raw, quality.USER_RELATIONS).select("check_name", "status", "observed")
 
 
 def check_experiment_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -386,14 +380,13 @@ def quality_suite_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     frames.append(q.mart_range_check(g.mart_experiment_result,
                                      ["activation_rate", "d7_revisit_rate", "refund_rate",
                                       "paid_conversion_rate"]))
-    frames.append(q.check_unique_key(r["raw_experiments"], "raw_experiments", ["user_id", "experiment_name"],
-                                     "unique_raw_experiments_user_experiment"))
     frames.append(q.check_unique_key(g.mart_experiment_result, "mart_experiment_result",
                                      ["scenario", "experiment_name", "variant"],
                                      "unique_mart_experiment_result_grain"))
-    frames.append(q.check_relation(r["raw_events"], r["raw_sessions"], "raw_events", "raw_sessions",
-                                   "session_id", only_non_null=True))
-    frames.append(q.check_relation(r["raw_sessions"], r["raw_users"], "raw_sessions", "raw_users"))
+    frames.append(q.check_keys(r, [
+        q.UniqueKey("raw_experiments", ("user_id", "experiment_name"), "unique_raw_experiments_user_experiment"),
+        q.Relation("raw_events", "raw_sessions", "session_id", null_counts=False),
+        q.Relation("raw_sessions", "raw_users")]))
     return q.union_checks(frames).select("check_name", "status", "observed")
 
 

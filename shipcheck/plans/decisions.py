@@ -150,7 +150,7 @@ def decision_run(spark: SparkSession, source_dir: str, output_dir: str | None =
     decision of every experiment, read from the saved decisions.
     """
     out = output_dir or scratch_path(spark, "decision-run")
-    graph = build_and_store_models(spark, source_dir, f"{out}/models")
+    graph, _ = build_and_store_models(spark, source_dir, f"{out}/models")
 
     checks = files.store_and_reload(graph.quality_checks, f"{out}/quality_checks")
     files.write_json(quality_document(checks), f"{out}/quality_report")

@@ -161,35 +161,37 @@ class ModelGraph:
         return ev.experiments(self.int_experiment_user_metrics)
 
     # quality
+    def _with_staged_count(self, name: str, checks: list[quality.TableCheck]) -> list[DataFrame]:
+        """Checks of a raw table and the row count of its staged copy.
+
+        Staging keeps every row, so one scan counts both unless the copy is stored.
+        """
+        raw, staged = self.raw[f"raw_{name}"], quality.row_count(f"stg_{name}")
+        if f"stg_{name}" in self.overrides:
+            return [quality.run_table_checks(raw, checks), quality.run_table_checks(self.overrides[f"stg_{name}"], [staged])]
+        return [quality.run_table_checks(raw, [*checks, staged])]
+
     @cached_property
     def quality_checks(self) -> DataFrame:
         """The default suite: 22 fixed checks plus one balance check per experiment."""
-        users, events = self.raw["raw_users"], self.raw["raw_events"]
-        exps = self.raw["raw_experiments"]
         q = quality
         frames = [
-            q.run_table_checks(users, [
+            *self._with_staged_count("users", [
                 q.row_count("raw_users"), q.not_null("raw_users", "user_id"),
                 q.accepted_values("raw_users", "device_type", q.ALLOWED_DEVICES),
                 q.accepted_values("raw_users", "acquisition_channel", q.ALLOWED_CHANNELS)]),
-            q.run_table_checks(events, [
+            *self._with_staged_count("events", [
                 q.row_count("raw_events"), q.not_null("raw_events", "event_id"),
                 q.not_null("raw_events", "user_id"), q.not_null("raw_events", "event_name")]),
-            q.run_table_checks(exps, [
+            q.run_table_checks(self.raw["raw_experiments"], [
                 q.row_count("raw_experiments"), q.not_null("raw_experiments", "variant"),
                 q.accepted_values("raw_experiments", "variant", q.ALLOWED_VARIANTS)]),
             q.run_table_checks(self.raw["raw_sessions"], [q.row_count("raw_sessions")]),
             q.run_table_checks(self.raw["raw_payments"], [q.row_count("raw_payments")]),
-            q.run_table_checks(self.stg_users, [q.row_count("stg_users")]),
-            q.run_table_checks(self.stg_events, [q.row_count("stg_events")]),
             q.run_table_checks(self.int_user_activation, [
                 q.row_count("int_user_activation"),
                 q.metric_range("activation_rate", "activated_24h")]),
-            q.check_unique_key(users, "raw_users", "user_id"),
-            q.check_unique_key(events, "raw_events", "event_id"),
-            q.check_unique_key(self.raw["raw_sessions"], "raw_sessions", "session_id"),
-            q.check_relation(events, users, "raw_events", "raw_users"),
-            q.check_relation(exps, users, "raw_experiments", "raw_users"),
+            q.check_keys(self.raw, [*q.UNIQUE_KEYS, *q.USER_RELATIONS]),
             q.check_experiment_balance(self.stg_experiments),
         ]
         return q.union_checks(frames)

@@ -71,9 +71,10 @@ def stream_activation_monitor(spark: SparkSession, source_dir: str, work_folder:
     """Per-arm activation of every experiment, kept current as events arrive."""
     tables = require_tables(spark, source_dir, ["raw_users", "raw_experiments", "raw_events"])
     work = work_folder or scratch_path(spark, "activation-stream")
-    # The static side is aggregated once and stored, so each micro-batch reads
-    # it instead of re-aggregating users and assignments.
+    first = st.first_routines_stream(event_stream(spark, source_dir))
+    spark.createDataFrame([], first.schema).write.mode("ignore").parquet(f"{work}/first-routines/batch=-1")
+    st.run_to_parts(first, f"{work}/first-routines", f"{work}/checkpoint").awaitTermination()
     base = files.store_and_reload(st.activation_base(tables["raw_users"], tables["raw_experiments"]),
                                   f"{work}/base")
-    activated = _run(spark, st.activated_arms_stream(event_stream(spark, source_dir), base), work)
-    return st.activation_monitor_view(base, activated)
+    first_routines = read_stored(spark, f"{work}/first-routines", first.schema)
+    return st.activation_monitor_view(base, st.activated_arms(base, first_routines))

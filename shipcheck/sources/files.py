@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,18 +102,22 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path)
 
 
-def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Writes a Parquet table, replacing everything the target held.
+def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Writes a Parquet table, replacing everything the target held, and returns
+    its number of rows, counted on the way.
 
     Partitioned tables are rebalanced on the partition columns: AQE then
     splits a skewed partition value across tasks and coalesces small ones,
     which keeps both file sizes and file counts in check.
     """
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    written = Observation()
+    counted = writer_df.observe(written, F.count(F.lit(1)).alias("rows"))
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return written.get["rows"]
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

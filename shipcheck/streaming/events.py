@@ -4,10 +4,11 @@
   through the file sink, whose commit log makes every file count exactly once
   across stops and restarts; progress lives in the checkpoint folder.
 * The monitors keep small running aggregates current: the daily onboarding
-  funnel, per-day quality counters and per-arm activation.  Their state sits in
-  the state store (keyed, spread over executors, checkpointed), and each
-  micro-batch overwrites a small result table, so a restarted batch simply
-  rewrites it.  No watermark is set: late events still count, which keeps the
+  funnel, per-day quality counters and each user's first routine, from which
+  activation per arm follows.  Their state sits in the state store (keyed,
+  spread over executors, checkpointed).  Each micro-batch overwrites a small
+  result table, or a part of its own if the result has a row per user, so a
+  restarted batch simply rewrites it.  No watermark is set: late events still count, which keeps the
   state bounded only by the number of distinct keys, not by rows.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shipcheck.functions.time import hour_boundaries
 from shipcheck.operators.quality import ALLOWED_EVENT_NAMES
 from shipcheck.operators.staging import stg_events
-from shipcheck.operators.user_models import ACTIVATION_HOURS, FUNNEL_STEPS, ROUTINE_EVENT, attach_assignment
+from shipcheck.operators.user_models import ACTIVATION_HOURS, FUNNEL_STEPS, attach_assignment, first_event
 from shipcheck.sources.schemas import RAW_EVENTS
 
 
@@ -37,13 +38,16 @@ def read_event_stream(spark: SparkSession, folder: str, pattern: str = "raw_even
     return reader.parquet(folder)
 
 
-def ingest_events(stream: DataFrame, store_path: str, checkpoint: str) -> StreamingQuery:
+def ingest_events(stream: DataFrame, store_path: str, checkpoint: str, files_per_date: int = 8) -> StreamingQuery:
     """Appends staged events to ``store_path`` partitioned by ``event_date``.
 
     Processes what has arrived and stops (``availableNow``); rerun it to pick
     up new files.  Nothing is deduplicated: repeated input rows stay repeated.
+    A date's rows are gathered before they are written, in ``files_per_date``
+    parts at most, so a batch of many tasks leaves few files.
     """
-    return (stg_events(stream).writeStream.format("parquet")
+    part = F.pmod(F.xxhash64("event_id", "user_id", "event_time"), F.lit(files_per_date))
+    return (stg_events(stream).repartition("event_date", part).writeStream.format("parquet")
             .option("path", store_path).option("checkpointLocation", checkpoint)
             .partitionBy("event_date").outputMode("append")
             .trigger(availableNow=True).start())
@@ -55,6 +59,20 @@ def _overwrite_result(path: str):
     return write
 
 
+def _overwrite_part(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return write
+
+
+def run_to_parts(changes: DataFrame, result_path: str, checkpoint: str) -> StreamingQuery:
+    """Runs a streaming aggregate over what has arrived, storing the rows that
+    each batch changed.  A key's rows of several batches lie side by side."""
+    return (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(_overwrite_part(result_path))
+            .trigger(availableNow=True).start())
+
+
 def run_to_table(result: DataFrame, result_path: str, checkpoint: str,
                  mode: str = "complete") -> StreamingQuery:
     """Runs a streaming aggregate over what has arrived, keeping ``result_path``
@@ -97,26 +115,27 @@ def activation_base(users: DataFrame, assignments: DataFrame) -> DataFrame:
     return rows.groupBy(*ASSIGNMENT_ROW).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def activated_arms_stream(events: DataFrame, base: DataFrame, hours: int = ACTIVATION_HOURS) -> DataFrame:
-    """Per arm: activated user rows so far.
+def first_routines_stream(events: DataFrame) -> DataFrame:
+    """Each user's first routine so far: one row of state per user.
+
+    A hot account shrinks to one row per task before it is shuffled.
+    """
+    timed = F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+    return first_event(stg_events(events).where(timed))
+
+
+def activated_arms(base: DataFrame, first_routines: DataFrame, hours: int = ACTIVATION_HOURS) -> DataFrame:
+    """Per arm: user rows whose first routine lies within ``hours`` hour boundaries of signup.
 
-    Activation flips from 0 to 1 at most once: a row is activated exactly when
-    some routine event lies within ``hours`` hour boundaries of its signup, so
-    the first routine need not be tracked.  Each activated assignment row is
-    remembered once in the dedup state and counted with its copies.
+    ``first_routines`` may hold several rows per user; the earliest counts.
     """
-    routines = (stg_events(events)
-                .where((F.col("event_name") == ROUTINE_EVENT) & F.col("event_time").isNotNull()
-                       & F.col("user_id").isNotNull())
-                .select("user_id", "event_time"))
-    hits = (routines.join(base.where(F.col("signup_at").isNotNull()), "user_id")
-            .where(hour_boundaries(F.col("signup_at"), F.col("event_time")) <= hours)
-            .dropDuplicates(ASSIGNMENT_ROW))
+    first = first_routines.groupBy("user_id").agg(F.min("first_routine_created_at").alias("first_at"))
+    hits = base.join(first, "user_id").where(hour_boundaries(F.col("signup_at"), F.col("first_at")) <= hours)
     return hits.groupBy(*ARM).agg(F.sum("copies").alias("activated_users"))
 
 
 def activation_monitor_view(base: DataFrame, activated: DataFrame) -> DataFrame:
-    """All arms with their user totals and the streamed activated counts."""
+    """All arms with their user totals and activated counts."""
     totals = base.groupBy(*ARM).agg(F.sum("copies").alias("users"))
     cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"a.{k}")) for k in ARM]
     joined = totals.alias("t").join(activated.alias("a"), cond, "left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shipcheck.functions.ids import stable_id
 from shipcheck.operators import assignment, sequencing, staging
+from shipcheck.operators.quality import ALLOWED_EVENT_NAMES
 from shipcheck.plans import analysis, storage, streams
 from shipcheck.sources import files, schemas
 from shipcheck.sources.tables import MissingInputError, require_tables
@@ -157,6 +158,44 @@ def test_streamed_funnel_and_activation_equal_batch(spark, sf_small):
     assert same_rows(monitor, batch)
 
 
+def activation_by_arm(spark, source):
+    return analysis.int_user_activation(spark, source).groupBy("scenario", "experiment_name", "variant").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("activated_24h").cast("long").alias("activated_users"),
+        F.avg("activated_24h").alias("activation_rate"))
+
+
+def quality_by_date(spark, source):
+    missing = lambda c: F.sum(F.col(c).isNull().cast("long"))
+    unlisted = F.sum((~F.coalesce(F.col("event_name").isin(*ALLOWED_EVENT_NAMES), F.lit(True))).cast("long"))
+    return analysis.stg_events(spark, source).groupBy("event_date").agg(
+        F.count("*"), missing("event_id"), missing("user_id"), missing("event_name"), unlisted)
+
+
+@pytest.mark.parametrize("job, batch", [
+    (streams.stream_activation_monitor, activation_by_arm), (streams.stream_funnel_daily, analysis.mart_funnel_daily),
+    (streams.stream_quality_counts, quality_by_date)])
+def test_monitors_resume_when_new_files_arrive(spark, odd_dir, job, batch):
+    """Files hold events of mixed days, so later ones bring earlier routines of known users."""
+    source, work = fresh_dir("arrivals"), fresh_dir("resumed")
+    for name in ("raw_users", "raw_experiments"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    events = require_tables(spark, odd_dir, ["raw_events"])["raw_events"]
+    part = F.coalesce(2 - F.dayofyear("event_time") % 3, F.lit(0))
+    for arrival in range(3):
+        events.where(part == arrival).coalesce(1).write.mode("append").parquet(f"{source}/raw_events.parquet")
+        found = job(spark, source, work)
+        assert same_rows(found, batch(spark, source))
+    assert same_rows(job(spark, source, work), batch(spark, odd_dir))
+
+
+def test_ingest_gathers_a_date_before_writing(spark, sf_tiny):
+    source, store = fresh_dir("tasks"), fresh_dir("gathered")
+    require_tables(spark, sf_tiny, ["raw_events"])["raw_events"].repartition(20).write.parquet(f"{source}/landed")
+    st.ingest_events(st.read_event_stream(spark, f"{source}/landed", "*"), f"{store}/store", f"{store}/progress", files_per_date=2).awaitTermination()
+    files_of_dates = [len([f for f in names if f.endswith(".parquet")]) for folder, _, names in os.walk(f"{store}/store") if "event_date=" in folder]
+    assert files_of_dates and max(files_of_dates) <= 2
+
+
 def test_quality_counts_stream_equals_batch(spark, odd_dir):
     counts = streams.stream_quality_counts(spark, odd_dir, fresh_dir("qc"))
     events = analysis.stg_events(spark, odd_dir)

@@ -26,6 +26,15 @@ def test_fact_table_reads_events_once(spark, sf_tiny, name):
     assert len(scans) == 1, text
 
 
+@pytest.mark.parametrize("job, most", [(analysis.quality_suite, 3), (analysis.check_unique_key, 1), (analysis.check_relation, 1),
+                                       (analysis.funnel_rates, 1), (analysis.orphan_events, 1), (analysis.check_time_order, 1)])
+def test_checks_share_scans_of_the_events(spark, sf_tiny, job, most):
+    """Jobs that look for hot keys first scan the events once more, before this plan."""
+    text = plan_text(job(spark, sf_tiny))
+    scans = [line for line in text.splitlines() if line.startswith("Location:") and "raw_events" in line]
+    assert len(scans) <= most, text
+
+
 def test_event_filter_reaches_the_scan(spark, sf_tiny):
     text = plan_text(analysis.int_user_activation(spark, sf_tiny))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:") and "event_name" in line]

@@ -139,6 +139,30 @@ def test_relation_counts_child_rows_including_null(spark):
     assert out == {"relation_c_p_user_id": ("FAIL", 3.0)}
 
 
+def test_keys_of_several_tables_are_checked_together(spark):
+    tables = {
+        "users": spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "user_id string"),
+        "visits": spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, None), (None, "x"), (None, "x")], "day int, user_id string"),
+        "empty": spark.createDataFrame([], "user_id string")}
+    checks = [quality.UniqueKey("users", ("user_id",)), quality.UniqueKey("visits", ("day", "user_id"), "one_visit_a_day"),
+              quality.UniqueKey("empty", ("user_id",)), quality.Relation("visits", "users"),
+              quality.Relation("visits", "users", null_counts=False), quality.Relation("users", "empty"), quality.Relation("empty", "users")]
+    assert [tuple(row) for row in quality.check_keys(tables, checks).collect()] == [
+        ("unique_users_user_id", "unique", "FAIL", 1.0), ("one_visit_a_day", "unique", "FAIL", 2.0), ("unique_empty_user_id", "unique", "PASS", 0.0),
+        ("relation_visits_users_user_id", "relation", "FAIL", 3.0), ("relation_visits_users_user_id", "relation", "FAIL", 2.0),
+        ("relation_users_empty_user_id", "relation", "FAIL", 4.0), ("relation_empty_users_user_id", "relation", "PASS", 0.0)]
+
+
+def test_damaged_copy_changes_only_as_many_equal_rows_as_chosen(spark):
+    from shipcheck.operators.assignment import inject_invalid_values
+
+    rows = [("a", "A", 1)] * 3 + [("b", "A", 2)] * 4 + [("c", None, 3), (None, "B", None)]
+    table = spark.createDataFrame(rows, "user_id string, variant string, day int").repartition(5)
+    damaged = inject_invalid_values(table, "variant", "C", 5, ["day"])
+    expected = [("a", "C", 1)] * 3 + [("b", "C", 2)] * 2 + [("b", "A", 2)] * 2 + rows[-2:]
+    assert sorted(map(tuple, damaged.collect()), key=str) == sorted(expected, key=str)
+
+
 @pytest.mark.parametrize("b_rows,total,status", [(45, 100, "PASS"), (55, 100, "PASS"), (56, 100, "WARN")])
 def test_balance_bounds(spark, b_rows, total, status):
     rows = [("u", "x", "B", None, "obs")] * b_rows + [("u", "x", "A", None, "obs")] * (total - b_rows)
@@ -231,7 +255,7 @@ def test_salted_lookup_join_equals_plain_join(spark):
     # One hot key with many rows (including identical copies), a few cold keys,
     # NULL keys and keys without a lookup row.
     facts = spark.createDataFrame(
-        [("hot", i % 7) for i in range(500)] + [("cold", 1), ("cold", 2), (None, 3), ("gone", 4)] * 3,
+        [("hot", i % 7) for i in range(500)] + [("cold", 1), ("cold", 2), (None, 3), ("gone", 4)] * 3 + [(None, i) for i in range(90)],
         "k string, v int")
     lookup = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("spare", "S")], "k string, label string")
     for how in ("inner", "left", "left_semi", "left_anti"):
@@ -241,7 +265,7 @@ def test_salted_lookup_join_equals_plain_join(spark):
         assert salted.select(*cols).exceptAll(plain).count() == 0, how
         assert plain.exceptAll(salted.select(*cols)).count() == 0, how
     orphans = rows_without_parent(facts, lookup, "k", hot_rows=40)
-    assert sorted((r.k or "", r.v) for r in orphans.collect()) == sorted([("", 3), ("gone", 4)] * 3)
+    assert sorted((r.k or "", r.v) for r in orphans.collect()) == sorted([("", 3), ("gone", 4)] * 3 + [("", i) for i in range(90)])
 
 
 def test_day_and_hour_boundaries(spark):
