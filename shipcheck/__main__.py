@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shipcheck.plans import analysis, audits, cleaning, decisions, scenarios, storage, streams
+from shipcheck.plans import analysis, audits, behaviour, cleaning, decisions, scenarios, storage, streams
 from shipcheck.session import build_session
 
 JOB_MODULES = (analysis, cleaning, decisions, scenarios, storage, audits, streams)
