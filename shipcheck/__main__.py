@@ -14,7 +14,7 @@ import inspect
 from shipcheck.plans import analysis, audits, behaviour, cleaning, decisions, scenarios, storage, streams
 from shipcheck.session import build_session
 
-JOB_MODULES = (analysis, cleaning, decisions, scenarios, storage, audits, streams)
+JOB_MODULES = (analysis, cleaning, decisions, scenarios, storage, audits, behaviour, streams)
 
 
 def jobs() -> dict:
