@@ -130,9 +130,10 @@ def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 10, id_c
 
     vectors, parts = blocks(rows, VECTOR_BLOCK, "vectors")
     queries, _ = blocks(rows.where(is_query), QUERY_BLOCK, "queries")
-    # Every block of queries travels to every block of vectors, which are many and stay where they are.
+    # Every block of queries travels to every block of vectors. By shuffle: Spark judges their size before
+    # they are copied, and would broadcast all copies through the driver.
     queries = queries.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("block"), "queries")
-    pairs = vectors.join(queries, "block").select("vectors", "queries")
+    pairs = vectors.join(queries.hint("merge"), "block").select("vectors", "queries")
     found = pairs.mapInArrow(_compare(centre, count), "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -37,3 +37,11 @@ def test_few_rows_and_none(spark):
     assert [(row.rank, row.vec_id) for row in found] == [(1, 1), (2, 2)]
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("id") == 0).count() == 0
     assert nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("id") == 9).count() == 0
+
+
+def test_copies_of_queries_are_shuffled_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", 8)
+    rows = [([float(i), 1.0], i, None) for i in range(200)]
+    found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("id") % 10 == 0)
+    assert found.count() == len(found.collect()) == 200
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
