@@ -45,6 +45,16 @@ def test_csv_round_trip_keeps_every_row(spark, odd_dir):
         assert row.rows_written == row.rows_read and row.identical, row
 
 
+def test_csv_of_one_task_is_split_into_files(spark, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 40)
+    folder = fresh_dir("csv-files")
+    df = spark.range(100).select(F.col("id").cast("string").alias("text")).coalesce(1)
+    files.write_csv(df, folder)
+    back = files.read_csv_by_header(spark, folder, df.schema)
+    assert sorted(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) == [20, 40, 40]
+    assert files.same_multiset(df, back).first().identical
+
+
 def test_csv_reads_by_header_name_and_rejects_missing_columns(spark):
     folder = fresh_dir("csv-order")
     # Columns written in another order than the declared schema; values made up for the test.
