@@ -55,17 +55,29 @@ def judge_values(table: DataFrame, rules: RowRules) -> DataFrame:
     return table.withColumn("outcome", outcome).withColumns(listed)
 
 
-def judge_users(judged: DataFrame, known_users: DataFrame) -> DataFrame:
-    """Also rejects rows of users that are not among ``known_users`` (distinct ``user_id``).
+def unknown_users(judged: DataFrame, known_users: DataFrame) -> DataFrame:
+    """The distinct users of rows not yet rejected that are not among ``known_users``."""
+    return judged.where(F.col("outcome").isNull()).select("user_id").distinct().join(known_users, "user_id", "left_anti")
+
+
+def judge_users(judged: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Also rejects rows of the users in ``unknown`` (distinct ``user_id``).
 
     Rows that are rejected already stay out of the join, so rows without a user
     don't meet in one task.
     """
-    known = known_users.select("user_id", F.lit(True).alias("_known"))
-    left = judged.where(F.col("outcome").isNull()).join(known, "user_id", "left")
-    unknown = F.when(F.col("_known").isNull(), "unknown_user").alias("outcome")
     columns = [c for c in judged.columns if c != "outcome"]
-    return judged.where(F.col("outcome").isNotNull()).select(*columns, "outcome").unionByName(left.select(*columns, unknown))
+    left = judged.where(F.col("outcome").isNull()).drop("outcome").join(unknown.withColumn("outcome", F.lit("unknown_user")), "user_id", "left")
+    return judged.where(F.col("outcome").isNotNull()).unionByName(left.select(*columns, "outcome"))
+
+
+def key_hash(rules: RowRules) -> Column:
+    return F.xxhash64(*rules.key).alias("key_hash")
+
+
+def repeated_keys(judged: DataFrame, rules: RowRules) -> DataFrame:
+    """Hashes of all keys that several rows with right values share; seldom also of keys that only share the hash."""
+    return judged.where(F.col("outcome").isNull()).groupBy(key_hash(rules)).agg(F.count("*").alias("rows")).where("rows > 1").select("key_hash")
 
 
 def surviving_rows(rows: DataFrame, rules: RowRules) -> DataFrame:
