@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shipcheck.functions.ids import stable_id
-from shipcheck.operators import assignment, sequencing, staging
+from shipcheck.operators import assignment, sequencing, staging, user_models
 from shipcheck.operators.quality import ALLOWED_EVENT_NAMES
 from shipcheck.plans import analysis, storage, streams
 from shipcheck.sources import files, schemas
@@ -253,6 +253,19 @@ def test_incremental_merge_equals_rebuild_and_is_idempotent(spark):
     assert same_rows(store.metrics(), rebuilt)
 
 
+def test_a_batch_takes_only_the_profiles_of_its_users(spark, monkeypatch):
+    # Profiles and events made up for the test.
+    users = spark.createDataFrame([(f"u{i}", T(2026, 1, 1), "organic", "mobile", "20s") for i in range(20)], schemas.RAW_USERS)
+    events = spark.createDataFrame([("e1", "u3", "s", "return_visit", T(2026, 1, 2), 1), ("e2", "u4", "s", "app_open", T(2026, 1, 2), 1)], schemas.RAW_EVENTS)
+    taken, facts = [], user_models.facts_of_days
+    monkeypatch.setattr(user_models, "facts_of_days", lambda some, days: taken.extend(some.collect()) or facts(some, days))
+    store = IncrementalUserMetrics(spark, f"{fresh_dir('incr')}/metrics", users)
+    store.initialize(*(spark.createDataFrame([], s) for s in (schemas.RAW_EXPERIMENTS, schemas.RAW_SESSIONS, schemas.RAW_PAYMENTS)), users)
+    store.apply_batch(events)
+    assert [row.user_id for row in taken] == ["u3"]
+    assert [(row.user_id, row.revisited_d1) for row in store.changes().collect()] == [("u3", 1)]
+
+
 def test_approximate_funnel_is_within_five_percent(spark, sf_small):
     approx = analysis.funnel_daily_approx(spark, sf_small).alias("a")
     exact = analysis.mart_funnel_daily(spark, sf_small).alias("e")
