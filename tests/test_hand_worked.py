@@ -179,3 +179,12 @@ def test_decisions_from_csv_equal_those_from_parquet(spark, odd_dir, tmp_path):
     assert {tuple(row)[:6] for row in found.where("users_a is not null").collect()} == {tuple(row)[:6] for row in arms}
     expected = {tuple(row) for row in analysis.final_decision(spark, odd_dir).collect()}
     assert {tuple(row) for row in found.select("scenario", "experiment_name", "quality_status", "decision").collect()} == expected
+
+
+def test_delivered_rows_are_stored_once(spark, odd_dir, tmp_path):
+    for name, table in require_tables(spark, odd_dir).items():
+        files.write_csv(table, f"{tmp_path}/csv/{name}")
+    decisions.csv_decision_run(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
+    parts = [part.parent for part in (tmp_path / "out").rglob("*.parquet") if part.is_file()]
+    tables = {folder.parent if "=" in folder.name else folder for folder in parts}
+    assert [t.name for t in tables if "event_id" in spark.read.parquet(str(t)).columns] == ["stg_events"]
